@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -62,9 +63,18 @@ def range_bounds(df: DataFrame, column: str, buckets: int) -> list:
     """
     if buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(column), probs, 10000).alias("b")).first()
-    bounds = row["b"] if row is not None else None
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+        probs = [i / buckets for i in range(1, buckets)]
+        row = df.agg(F.percentile_approx(F.col(column), probs, 10000).alias("b")).first()
+        bounds = row["b"] if row is not None else None
+    else:
+        # Other orderable types (strings): boundaries from a bounded random sample of the values.
+        n = df.count()
+        fraction = min(1.0, 20000.0 / max(n, 1))
+        sample = sorted(r[0] for r in df.select(column).sample(fraction, seed=7).where(F.col(column).isNotNull())
+                        .limit(40000).collect())
+        bounds = [sample[int(len(sample) * i / buckets)] for i in range(1, buckets)] if sample else []
     return sorted(set(b for b in (bounds or []) if b is not None))
 
 
