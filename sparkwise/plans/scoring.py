@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkwise.functions import text as tx
 from sparkwise.functions.hashing import uniform
@@ -23,7 +24,7 @@ from sparkwise.session import cut_lineage, scratch_path
 from sparkwise.sources.tables import read_table
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def strip_accents(s: pd.Series) -> pd.Series:
     """Canonical decomposition, then combining marks dropped."""
     return s.map(lambda t: None if t is None else "".join(
