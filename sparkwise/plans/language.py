@@ -4,6 +4,8 @@ naive Bayes text models."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -241,3 +243,68 @@ def naive_bayes_model(spark: SparkSession, folder: str) -> DataFrame:
         F.log((c + 1) / (F.coalesce("_tot", F.lit(0)) + F.lit(v))).alias("log_prob"),
         F.log(F.col("_rows") / F.lit(n)).alias("log_prior"),
     )
+
+
+def topic_model_lda(spark: SparkSession, folder: str, k: int = 5, words: int = 10, vocab: int = 1000,
+                    seed: int = 42) -> DataFrame:
+    """Five LDA topics of ten words over the sentence corpus, with the model's perplexity bound."""
+    from pyspark.ml.clustering import LDA
+    from pyspark.ml.feature import CountVectorizerModel
+
+    docs = sentences(spark, folder).select(KEY, tx.extract_all(F.lower("sentence"), r"[\p{L}\p{N}]{2,}").alias("tokens"))
+    counts = tops.token_counts(docs)
+    top = counts.orderBy(F.col("count").desc(), F.col("token")).limit(vocab)
+    vocabulary = [r["token"] for r in top.collect()]
+    cv = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
+    data = cv.transform(docs).select(KEY, "features")
+    model = LDA(k=k, seed=seed, maxIter=20, optimizer="online").fit(data)
+    perplexity = float(math.exp(model.logPerplexity(data)))
+    topics = model.describeTopics(words)
+    vocab_arr = F.array(*[F.lit(w) for w in vocabulary])
+    ex = topics.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("r", "t"))
+    return ex.select(
+        F.col("topic").cast("int"), (F.col("r") + 1).cast("int").alias("rank"),
+        F.element_at(vocab_arr, F.col("t.termIndices") + 1).alias("word"), F.col("t.termWeights").alias("weight"),
+        F.lit(perplexity).alias("perplexity"),
+    )
+
+
+def vote_text_classifier(spark: SparkSession, folder: str, out: str | None = None, seed: int = 42) -> DataFrame:
+    """Naive Bayes prediction of up_votes from sentence words, plain and with class undersampling."""
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import CountVectorizer
+
+    from sparkwise.functions.hashing import uniform
+
+    s = fill_missing_defaults(spark, folder)
+    docs = s.select(KEY, F.col("up_votes").cast("double").alias("label"),
+                    tx.word_runs(tx.normalize("sentence")).alias("tokens"))
+    docs = docs.withColumn("_test", uniform(seed, KEY) < 0.2)
+    train, test = docs.where(~F.col("_test")), docs.where(F.col("_test"))
+    cv = CountVectorizer(inputCol="tokens", outputCol="features").fit(train)
+    rows = []
+    for variant in ("plain", "undersampled"):
+        t = train if variant == "plain" else train.join(prepare.undersample(train, KEY, "label", seed).select(KEY),
+                                                        KEY, "left_semi")
+        model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(cv.transform(t))
+        if out:
+            cv.write().overwrite().save(f"{out}/vocabulary")
+            model.write().overwrite().save(f"{out}/model_{variant}")
+        pred = model.transform(cv.transform(test))
+        p = pred.select(F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
+        tp = p.where(F.col("label") == F.col("prediction")).groupBy("label").agg(F.count(F.lit(1)).alias("tp"))
+        sup = p.groupBy("label").agg(F.count(F.lit(1)).alias("support"))
+        prd = p.groupBy(F.col("prediction").alias("label")).agg(F.count(F.lit(1)).alias("pred"))
+        j = sup.join(tp, "label", "left").join(prd, "label", "left").na.fill(0, ["tp", "pred"])
+        prec = F.when(F.col("pred") == 0, 0.0).otherwise(F.col("tp") / F.col("pred"))
+        rec = F.col("tp") / F.col("support")
+        f1 = F.when((prec + rec) == 0, 0.0).otherwise(2 * prec * rec / (prec + rec))
+        m = j.agg((F.sum("tp") / F.sum("support")).alias("accuracy"),
+                  (F.sum(prec * F.col("support")) / F.sum("support")).alias("precision"),
+                  (F.sum(rec * F.col("support")) / F.sum("support")).alias("recall"),
+                  (F.sum(f1 * F.col("support")) / F.sum("support")).alias("f1"),
+                  F.sum("support").alias("n")).first()
+        rows.append((variant, float(m["accuracy"]), float(m["precision"]), float(m["recall"]), float(m["f1"]),
+                     int(m["n"])))
+    return spark.createDataFrame(rows, "variant string, accuracy double, precision double, recall double, "
+                                       "f1 double, test_rows bigint")
