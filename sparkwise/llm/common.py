@@ -27,6 +27,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_with(df: DataFrame, ids: DataFrame, key: str, most_shipped: int = 2_000_000) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is among the distinct ``ids``.
+
+    Up to ``most_shipped`` ids (eight bytes each) go to every task, so that wide rows stay where they
+    are; more ids are joined by a shuffle.
+    """
+    few = ids.count() <= most_shipped
+    return df.join(F.broadcast(ids) if few else ids, key, "left_semi")
+
+
 def fold(key: Column, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key written as text, modulo ``folds``."""
     return F.crc32(key.cast("string").cast("binary")) % folds

@@ -29,13 +29,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwise.llm.common import LOWER_ASCII, per_batch, utf8, written
+from sparkwise.llm.common import LOWER_ASCII, per_batch, rows_with, utf8, written
 from sparkwise.sources.tables import read_table
 
 SHINGLE = 5
 VALUES, TREES, BAND = 128, 16, 4
 #: Neighbours on either side; regions up to this size are compared completely.
-REACH = 12
+REACH = 4
 #: Rows of one region that a task holds at a time.
 MOST_HELD = 200_000
 _MIX = np.random.default_rng(20).integers(1, 2**63, (SHINGLE + 2, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -204,8 +204,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
         with np.errstate(over="ignore"):
             return {"doc_id": batch.column(0), "shingles": [shingle_set(t, hashes).tobytes() for t in utf8(batch.column(1))]}
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    own = written(per_batch(docs.join(ids, "doc_id", "left_semi"), "doc_id bigint, shingles binary", sets), "shingle-sets")
+    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
+    own = written(per_batch(rows_with(docs, ids, "doc_id"), "doc_id bigint, shingles binary", sets), "shingle-sets")
 
     def check(batch: pa.RecordBatch) -> dict:
         a, b, left, right = (batch.column(k).to_pylist() for k in range(4))
