@@ -78,6 +78,8 @@ class ExampleIndex:
 
     def votes(self, best: np.ndarray, where: np.ndarray) -> np.ndarray:
         """Share of label 1 among the neighbours, weighted by similarity over distance; -1 without any."""
+        if not len(self.labels):
+            return np.full(len(best), -1.0)
         weight = np.where(where >= 0, best / (1.05 - np.minimum(best, 1)), 0)
         total = weight.sum(1)
         share = (weight * self.labels[where]).sum(1) / np.maximum(total, 1e-9)
