@@ -25,11 +25,12 @@ def spark():
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    # Tests run without a cluster: a fresh local folder stands in for the shared one. It has to be set
+    # before the session starts.
+    if not SparkSession.getActiveSession():
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sparkwise-ckpt-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run without a cluster: when no shared checkpoint folder is configured, use a fresh one.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sparkwise-ckpt-"))
     yield session
 
 
