@@ -67,7 +67,7 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
                     "coefficient", F.lit(avg).cast("double").alias("average"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component, size): component is the smallest node id reachable from the node.
 
     Minimum-label propagation: every round each node takes the smallest label among itself and its
@@ -78,7 +78,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     adj = cut_lineage(both_directions(edges).coalesce(parts))
     labels = cut_lineage(adj.select(F.col("u").alias("node")).distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offers = adj.join(labels.withColumnRenamed("node", "v").withColumnRenamed("component", "_c"), "v").groupBy(
             F.col("u").alias("node")).agg(F.min("_c").alias("_m"))
         nxt = labels.join(offers, "node", "left").select(

@@ -4,11 +4,14 @@ seeded and stratified splits, undersampling, synthetic rows and table cleaning."
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
+from math import floor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkwise.functions import text as tx
 from sparkwise.functions.hashing import uniform
 from sparkwise.operators.profile import INTEGER_TYPES, is_missing
 from sparkwise.operators.quantiles import numeric_long, quantile_columns
@@ -34,7 +37,7 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
 def coerce_number(c: Column, to: str = "double", whole: bool = False) -> Column:
     """Trimmed text read as a number only when it is a plain decimal; anything else becomes null."""
-    t = F.trim(c)
+    t = tx.strip_space(c)
     ok = t.rlike(PLAIN_NUMBER)
     d = F.when(ok, t.try_cast("double"))
     if to == "double":
@@ -169,9 +172,11 @@ def ordered_split(df: DataFrame, key: str, train: float = 0.7, validation: float
     n = df.count()
     pos = global_rank(df.select(key), [key], "_pos")
     p = F.col("_pos") - 1
+    # Whole-number arithmetic: 0.7 * 90 is 62.99... in binary.
+    first, second = (floor(Fraction(str(share)) * n) for share in (train, validation))
     return pos.select(
         key,
-        F.when(p < int(train * n), "train").when(p < int(validation * n), "validation").otherwise("test").alias("split"),
+        F.when(p < first, "train").when(p < second, "validation").otherwise("test").alias("split"),
     )
 
 

@@ -8,6 +8,7 @@ lexicons are tables joined to the exploded tokens.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,7 +151,7 @@ def extract_paragraphs(df: DataFrame, key: str, html: str) -> DataFrame:
     h = F.regexp_replace(h, r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>", " ")
     h = F.regexp_replace(h, r"(?is)</body\s*>.*$", "")
     paras = F.regexp_extract_all(h, F.lit(r"(?is)<p(?:\s[^>]*)?>(.*?)(?=<p(?:\s[^>]*)?>|</p\s*>|$)"), 1)
-    cleaned = F.transform(paras, lambda p: _collapse(decode_entities(F.regexp_replace(p, r"(?s)<[^>]*>", " "))))
+    cleaned = F.transform(paras, lambda p: _collapse(decode_entities(F.regexp_replace(p, r"(?s)<[^>]*>", ""))))
     kept = F.filter(cleaned, lambda p: p != "")
     out = df.select(key, "url", kept.alias("_p"))
     return out.select(key, "url", F.array_join("_p", " ").alias("text"), F.size("_p").cast("int").alias("paragraphs")) \
@@ -161,43 +162,21 @@ def _collapse(c: Column) -> Column:
     return tx.strip_space(F.regexp_replace(c, r"[\s\p{Z}\u0085]+", " "))
 
 
-# Named HTML entities decoded by the paragraph extractor (the common ones; numeric ones are general).
-HTML_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ", "copy": "©",
-    "reg": "®", "trade": "™", "hellip": "…", "mdash": "—", "ndash": "–",
-    "lsquo": "‘", "rsquo": "’", "ldquo": "“", "rdquo": "”", "euro": "€",
-    "pound": "£", "yen": "¥", "cent": "¢", "deg": "°", "middot": "·",
-    "laquo": "«", "raquo": "»", "times": "×", "divide": "÷", "eacute": "é",
-    "egrave": "è", "aacute": "á", "agrave": "à", "ouml": "ö", "uuml": "ü",
-    "auml": "ä", "szlig": "ß", "ccedil": "ç", "ntilde": "ñ", "oslash": "ø",
-    "aring": "å", "bull": "•", "sect": "§", "para": "¶", "iexcl": "¡",
-    "iquest": "¿",
-}
-
-
 def decode_entities(c: Column) -> Column:
-    """Decode named and numeric (decimal and hexadecimal) HTML character references."""
-    out = c
-    for name, ch in HTML_ENTITIES.items():
-        if name == "amp":
-            continue
-        out = F.regexp_replace(out, f"&{name};", ch.replace("\\", "\\\\").replace("$", "\\$"))
-    out = _decode_numeric(out)
-    return F.regexp_replace(out, "&amp;", "&")
-
-
-def _decode_numeric(c: Column) -> Column:
-    """Numeric references (&#NNN; and &#xHH;) decoded with an array transform over the matches."""
-    pieces = F.split(c, r"(?=&#)")
+    """Decode every HTML character reference once: named, decimal and hexadecimal."""
+    named = {name: text for name, text in html5.items() if name.endswith(";")}
+    # One constant map, built when the query is planned.
+    table = F.str_to_map(F.lit("\x02".join(f"{n}\x01{t}" for n, t in named.items())), F.lit("\x02"), F.lit("\x01"))
 
     def one(p: Column) -> Column:
+        name = F.regexp_extract(p, r"^&([A-Za-z][A-Za-z0-9]*;)", 1)
         dec = F.regexp_extract(p, r"^&#([0-9]{1,7});", 1)
         hexa = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]{1,6});", 1)
         code = F.when(dec != "", dec.cast("int")).when(hexa != "", F.conv(hexa, 16, 10).cast("int"))
-        rest = F.regexp_replace(p, r"^&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});", "")
-        return F.when(code.isNotNull() & (code > 0) & (code < 0x110000), F.concat(_chr(code), rest)).otherwise(p)
+        char = F.when(name != "", F.element_at(table, name)).when((code > 0) & (code < 0x110000), _chr(code))
+        return F.coalesce(F.concat(char, F.regexp_replace(p, r"^&[^;]*;", "")), p)
 
-    return F.array_join(F.transform(pieces, one), "")
+    return F.array_join(F.transform(F.split(c, "(?=&)"), one), "")
 
 
 def _chr(code: Column) -> Column:

@@ -84,7 +84,7 @@ def data_dictionary(spark: SparkSession, folder: str, samples: int = 5) -> DataF
     medians = quantile_columns(long, ["column"], "value", {"median": 0.5})
     # Sample values: the distinct values with the lowest hashes per column, a bounded set.
     texts = c.select(*[_text(c, f.name).alias(f.name) for f in fields]).unpivot(
-        [], [f.name for f in fields], "column", "value").where(F.col("value").isNotNull())
+        [], [f.name for f in fields], "column", "value").where(F.col("value").isNotNull()).distinct()
     ranked = texts.withColumn("_h", F.xxhash64("value")).withColumn(
         "_r", F.dense_rank().over(Window.partitionBy("column").orderBy("_h")))
     picks = ranked.where(F.col("_r") <= samples).select("column", "value").distinct().groupBy("column").agg(

@@ -26,7 +26,7 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def _sided(spark: SparkSession, folder: str) -> DataFrame:
     events = read_table(spark, folder, "events")
     cut = F.lit(SPLIT_AT.strftime("%Y-%m-%d %H:%M:%S")).cast(events.schema["ts"].dataType)
-    return events.withColumn("_reference", F.col("ts") < cut)
+    return events.withColumn("_reference", F.coalesce(F.col("ts") < cut, F.lit(False)))
 
 
 def numeric_drift_ks(spark: SparkSession, folder: str) -> DataFrame:

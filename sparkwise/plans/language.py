@@ -281,7 +281,7 @@ def vote_text_classifier(spark: SparkSession, folder: str, out: str | None = Non
                     tx.word_runs(tx.normalize("sentence")).alias("tokens"))
     docs = docs.withColumn("_test", uniform(seed, KEY) < 0.2)
     train, test = docs.where(~F.col("_test")), docs.where(F.col("_test"))
-    cv = CountVectorizer(inputCol="tokens", outputCol="features").fit(train)
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2**31 - 1).fit(train)
     rows = []
     for variant in ("plain", "undersampled"):
         t = train if variant == "plain" else train.join(prepare.undersample(train, KEY, "label", seed).select(KEY),

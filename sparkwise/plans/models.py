@@ -8,7 +8,6 @@ statistics (Gram matrices, moments) by aggregation, and only those reach the dri
 from __future__ import annotations
 
 import json
-import math
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +32,7 @@ from sparkwise.plans.credit import KEY, LABEL, credit
 from sparkwise.session import scratch_path
 
 CATEGORICAL = ["chk_acct", "purpose"]
+TREE_NUMBERS = ["history", "amount", "sav_acct", "employment", "install_rate", "duration", "age", "own_res"]
 
 
 def _z_frame(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -116,18 +116,25 @@ def logistic_glm(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, z double, p_value double")
 
 
-def _tree_features(df: DataFrame, label: str = LABEL, exclude: tuple = ()) -> tuple[Pipeline, list[str]]:
+def _tree_features(exclude: tuple = ()) -> tuple[Pipeline, list[str]]:
+    """Feature steps of the tree models, from the application's own columns only.
+
+    A missing number becomes -1, below every real value, and a missing category a level of its own, so
+    trees can split on them and no application is left out.
+    """
     cat = [c for c in CATEGORICAL if c not in exclude]
-    nums = [c for c in numeric_columns(df, exclude=[KEY, LABEL, *exclude])]
+    nums = [c for c in TREE_NUMBERS if c not in exclude]
+    known = ", ".join(f"coalesce(cast({c} AS double), -1) AS {c}_known" for c in nums)
+    fill = SQLTransformer(statement=f"SELECT *, {known} FROM __THIS__")
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc", handleInvalid="keep")
            for c in cat]
-    names = [*nums, *cat]
-    asm = VectorAssembler(inputCols=[*nums, *[f"{c}_idx" for c in cat]], outputCol="features")
-    return Pipeline(stages=[*idx, asm]), names
+    asm = VectorAssembler(inputCols=[*[f"{c}_known" for c in nums], *[f"{c}_idx" for c in cat]], outputCol="features")
+    return Pipeline(stages=[fill, *idx, asm]), [*nums, *cat]
 
 
 def _clean(df: DataFrame) -> DataFrame:
-    return df.dropna().withColumn("label", F.col(LABEL).cast("double"))
+    """All applications with a known response, which becomes ``label``."""
+    return df.where(F.col(LABEL).isNotNull()).withColumn("label", F.col(LABEL).cast("double"))
 
 
 def _stratified(df: DataFrame, p: float) -> tuple[DataFrame, DataFrame]:
@@ -141,7 +148,7 @@ def _fit_tree(train: DataFrame, criterion: str, weight: str | None = None, folds
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-    prep, names = _tree_features(train)
+    prep, names = _tree_features()
     tree = DecisionTreeClassifier(impurity=criterion, seed=42, maxBins=64, leafCol="leaf")
     if weight:
         tree.setWeightCol(weight)
@@ -155,7 +162,7 @@ def _fit_tree(train: DataFrame, criterion: str, weight: str | None = None, folds
 
 
 def _fit_fixed_tree(train: DataFrame, criterion: str, depth: int):
-    prep, names = _tree_features(train)
+    prep, names = _tree_features()
     tree = DecisionTreeClassifier(impurity=criterion, seed=42, maxBins=64, leafCol="leaf", maxDepth=depth)
     return Pipeline(stages=[prep, tree]).fit(train), names
 
@@ -188,7 +195,7 @@ def cost_sensitive_tree(spark: SparkSession, folder: str, cost_fp: float = 500.0
     train, test = _stratified(df, 0.7)
     out = None
     for variant, weight in (("plain", None), ("cost", "w")):
-        prep, _ = _tree_features(train)
+        prep, _ = _tree_features()
         tree = DecisionTreeClassifier(impurity="gini", seed=42, maxDepth=5, maxBins=64)
         if weight:
             tree.setWeightCol(weight)
@@ -290,14 +297,14 @@ def random_forest_models(spark: SparkSession, folder: str) -> DataFrame:
     split = df.withColumn("_test", uniform(42, KEY) < 0.2)
     train, test = split.where(~F.col("_test")), split.where(F.col("_test"))
     rows = []
-    prep, _ = _tree_features(train, exclude=("amount",))
-    reg = Pipeline(stages=[prep, RandomForestRegressor(labelCol="amount", numTrees=100, seed=42)]).fit(train)
-    pr = reg.transform(test)
+    prep, _ = _tree_features(exclude=("amount",))
+    reg = Pipeline(stages=[prep, RandomForestRegressor(labelCol="amount", numTrees=100, seed=42)]).fit(train.where("amount is not null"))
+    pr = reg.transform(test.where("amount is not null"))
     mse = pr.agg(F.avg((F.col("prediction") - F.col("amount")) ** 2), F.count(F.lit(1))).first()
     mean_train = train.agg(F.avg("amount")).first()[0]
-    base = test.agg(F.avg((F.col("amount") - F.lit(mean_train)) ** 2)).first()[0]
+    base = pr.agg(F.avg((F.col("amount") - F.lit(mean_train)) ** 2)).first()[0]
     rows.append(("regression", "mse", float(mse[0]), float(base), int(mse[1])))
-    prep2, _ = _tree_features(train)
+    prep2, _ = _tree_features()
     cls = Pipeline(stages=[prep2, RandomForestClassifier(numTrees=100, seed=42)]).fit(train)
     pc = cls.transform(test)
     acc = pc.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")), F.count(F.lit(1))).first()
@@ -335,9 +342,8 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     preds = {
         "logistic": LogisticRegression(maxIter=200).fit(glm_train).transform(glm_test),
     }
-    prep, _ = _tree_features(train)
-    preds["tree"] = Pipeline(stages=[prep, DecisionTreeClassifier(seed=42, maxDepth=5, maxBins=64)]).fit(train).transform(test)
-    prep2, _ = _tree_features(train)
+    preds["tree"] = _fit_tree(train, "gini")[0].transform(test)
+    prep2, _ = _tree_features()
     preds["forest"] = Pipeline(stages=[prep2, RandomForestClassifier(numTrees=100, seed=42)]).fit(train).transform(test)
     out = None
     for i, (name, p) in enumerate(preds.items()):
@@ -381,13 +387,13 @@ def _c(m: float) -> float:
     """Average path length of an unsuccessful search in a binary tree of m points."""
     if m <= 1:
         return 0.0
-    return 2.0 * (math.log(m - 1) + 0.5772156649015329) - 2.0 * (m - 1) / m
+    return 2.0 * sum(1.0 / i for i in range(1, int(m))) - 2.0 * (m - 1) / m
 
 
-def _grow(points: np.ndarray, rng: np.random.Generator, depth: int, limit: int, nodes: list) -> int:
+def _grow(points: np.ndarray, rng: np.random.Generator, nodes: list) -> int:
     idx = len(nodes)
     nodes.append(None)
-    if depth >= limit or len(points) <= 1:
+    if len(points) <= 1:
         nodes[idx] = (-1, 0.0, -1, -1, len(points))
         return idx
     lo, hi = points.min(0), points.max(0)
@@ -397,8 +403,8 @@ def _grow(points: np.ndarray, rng: np.random.Generator, depth: int, limit: int,
         return idx
     f = int(rng.choice(usable))
     t = float(rng.uniform(lo[f], hi[f]))
-    left = _grow(points[points[:, f] < t], rng, depth + 1, limit, nodes)
-    right = _grow(points[points[:, f] >= t], rng, depth + 1, limit, nodes)
+    left = _grow(points[points[:, f] < t], rng, nodes)
+    right = _grow(points[points[:, f] >= t], rng, nodes)
     nodes[idx] = (f, t, left, right, len(points))
     return idx
 
@@ -420,13 +426,12 @@ def isolation_forest_outliers(spark: SparkSession, folder: str, trees: int = 100
         "_u", uniform(seed, KEY, "tree")).where(F.col("_u") < keep)
     picked = cand.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_u", KEY))).where(
         F.col("_r") <= sample).drop("_r", "_u")
-    limit = int(math.ceil(math.log2(sample)))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         t = int(pdf["tree"].iloc[0])
         pts = pdf[cols].to_numpy(dtype=float)
         nodes: list = []
-        _grow(pts, np.random.default_rng(seed * 1000 + t), 0, limit, nodes)
+        _grow(pts, np.random.default_rng(seed * 1000 + t), nodes)
         return pd.DataFrame([(t, i, *nd) for i, nd in enumerate(nodes)],
                             columns=["tree", "node", "feature", "threshold", "left", "right", "size"])
 
@@ -436,21 +441,24 @@ def isolation_forest_outliers(spark: SparkSession, folder: str, trees: int = 100
     for r in sorted(forest, key=lambda r: (r["tree"], r["node"])):
         by_tree.setdefault(r["tree"], []).append((r["feature"], r["threshold"], r["left"], r["right"], r["size"]))
     model = spark.sparkContext.broadcast(by_tree)
-    cn = _c(sample)
+    cn = _c(min(sample, n)) or 1.0
 
     def score(batches):
-        forest_ = model.value
+        forest_ = []
+        for nodes in model.value.values():
+            feature, threshold, left, right, size = map(np.array, zip(*nodes))
+            forest_.append((feature, threshold, left, right, np.array([_c(m) for m in size])))
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float)
             total = np.zeros(len(x))
-            for nodes in forest_.values():
-                for r in range(len(x)):
-                    i, depth = 0, 0
-                    while nodes[i][0] >= 0:
-                        f, t, left, right, _ = nodes[i]
-                        i = left if x[r, f] < t else right
-                        depth += 1
-                    total[r] += depth + _c(nodes[i][4])
+            for feature, threshold, left, right, rest in forest_:
+                at = np.zeros(len(x), dtype=int)
+                # All rows of the batch go down one level at a time.
+                while len(rows := np.flatnonzero(feature[at] >= 0)):
+                    here = at[rows]
+                    at[rows] = np.where(x[rows, feature[here]] < threshold[here], left[here], right[here])
+                    total[rows] += 1
+                total += rest[at]
             e_h = total / len(forest_)
             yield pd.DataFrame({KEY: pdf[KEY].to_numpy(), "score": np.power(2.0, -e_h / cn)})
 

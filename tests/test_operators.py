@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwise.functions.distributions import chi2_upper, f_upper, kolmogorov_q, t_two_sided
-from sparkwise.operators import changes, evaluate, graph, prepare, profile, stats, text, windows
+from sparkwise.operators import changes, evaluate, graph, prepare, profile, stats, text, vectors, windows
 from sparkwise.operators import ngram as ng
+from sparkwise.plans import models
 
 
 def approx(a, b, tol=1e-6):
@@ -212,4 +213,40 @@ def test_paragraph_extraction(spark):
             "<P class='x'>Hello &amp; <b>world</b>&#33;</P><p>second<p>third</p></body></html>")
     df = spark.createDataFrame([(1, "u", html), (2, "v", "<p> </p>")], "page_id long, url string, html string")
     rows = text.extract_paragraphs(df, "page_id", "html").collect()
-    assert len(rows) == 1 and rows[0]["text"] == "Hello & world ! second third" and rows[0]["paragraphs"] == 3
+    assert len(rows) == 1 and rows[0]["text"] == "Hello & world! second third" and rows[0]["paragraphs"] == 3
+
+
+def test_entities_are_decoded_once(spark):
+    df = spark.createDataFrame([("&iacute;&amp;lt; &#x41;&#66; &nosuch; a&b",)], "s string")
+    assert df.select(text.decode_entities(F.col("s"))).first()[0] == "í&lt; AB &nosuch; a&b"
+
+
+def test_median_survival_at_exactly_one_half(spark):
+    df = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 1)], "t int, e int")
+    out = stats.kaplan_meier(df, "t", F.col("e") == 1)
+    assert out.first()["median_survival"] == 2
+
+
+def test_ordered_split_uses_whole_numbers(spark):
+    df = spark.range(90).withColumnRenamed("id", "k")
+    assert prepare.ordered_split(df, "k").where("split = 'train'").count() == 63
+
+
+def test_rows_without_a_vector_have_no_neighbours(spark):
+    df = spark.createDataFrame([(1, [0.0, 1.0]), (2, None), (3, [0.0, 2.0])], "id long, v array<double>")
+    hits = vectors.nearest_neighbours(df, "id", "v", 1).collect()
+    assert sorted((h["query_id"], h["hit_id"]) for h in hits) == [(1, 3), (3, 1)]
+
+
+def test_tree_features_hold_no_label(spark):
+    for exclude in ((), ("amount",)):
+        names = models._tree_features(exclude)[1]
+        assert not {"label", "response", "obs_id", "w", *exclude} & set(names)
+
+
+def test_merging_a_merged_catalogue_changes_nothing(spark):
+    feed = spark.createDataFrame(
+        [(1, 7, "upsert", 10, "new")], "update_id long, content_id long, op string, changed_at long, title string")
+    state = changes.change_state(feed, "content_id", ["title"])
+    once = changes.apply_state(spark.createDataFrame([(7, "old"), (8, "same")], "content_id long, title string"), state, "content_id", ["title"])
+    assert sorted(changes.apply_state(once, state, "content_id", ["title"]).collect()) == sorted(once.collect())
