@@ -15,6 +15,9 @@ from sparkwise.session import scratch_path
 #: Deletes A-Z differences only: other letters keep their case.
 LOWER_ASCII = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
+#: Size of the parts in which tasks work through their rows.
+PART_BYTES = 1_000_000
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and return a plan that reads it back.
@@ -63,14 +66,18 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_ou
 
 
 def per_batch(df: DataFrame, schema: str | StructType, work: Callable[[pa.RecordBatch], dict]) -> DataFrame:
-    """Apply ``work`` to every Arrow batch of ``df``; it returns the columns of ``schema`` by name."""
+    """Apply ``work`` to the Arrow batches of ``df``; it returns the columns of ``schema`` by name.
+
+    Batches are cut into parts of about ``PART_BYTES``, so that long texts do not raise a task's memory.
+    """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     target = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                columns = work(batch.slice(start, 2000))
+            rows = min(2000, max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, 1)))
+            for start in range(0, batch.num_rows, rows):
+                columns = work(batch.slice(start, rows))
                 arrays = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for f in target for c in [columns[f.name]]]
                 yield pa.RecordBatch.from_arrays(arrays, schema=target)
 

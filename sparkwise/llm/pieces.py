@@ -70,7 +70,7 @@ class Encoder:
     words of one length together in NumPy, and remembers up to ``max_cached`` words between batches.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_cached: int = 400_000):
+    def __init__(self, vocabulary: Vocabulary, max_cached: int = 100_000):
         self.pieces, self.byte_ids, self.longest = vocabulary.pieces, vocabulary.byte_ids, vocabulary.longest
         self.floor = min((s for _, s in self.pieces.values()), default=0.0) - 10.0
         self.splits = not any(MARK in p.lstrip(MARK) for p in self.pieces)

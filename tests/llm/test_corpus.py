@@ -20,6 +20,7 @@ from sparkwise.llm import (
     toxicity,
     url_filter,
 )
+from sparkwise.llm.common import per_batch
 
 SYLLABLES = ["th", "er", "on", "ing", "re", "é", "ba", "lo", "Mi", "ten", "qu", "or"]
 
@@ -199,6 +200,15 @@ def test_near_duplicates_equal_brute_force(docs, nothing, texts):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_long_texts_are_worked_through_in_small_parts(spark):
+    rows = spark.range(40, numPartitions=1).withColumn("text", F.repeat(F.lit("long "), 60_000))
+    parts = per_batch(rows, "id bigint, rows int", lambda b: {"id": b.column(0), "rows": [b.num_rows] * b.num_rows})
+    found = parts.collect()
+    assert sorted(r["id"] for r in found) == list(range(40))
+    assert max(r["rows"] for r in found) <= 4
+    assert per_batch(rows.where("id < 0"), "id bigint", lambda b: {"id": b.column(0)}).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a bigint, b bigint")
     got = {r["node"]: r["component"] for r in near_duplicates.components(links).collect()}
