@@ -187,9 +187,10 @@ def likely_pairs(classes: DataFrame, threshold: float) -> DataFrame:
     regions = classes.select("doc_id", "sketch", F.posexplode("keys").alias("tree", "key")).select(
         "doc_id", "tree", "key", turned.alias("sketch")
     )
+    # The id settles ties, so that the neighbours do not depend on the order in which rows arrive.
     return (
         regions.repartition("tree", "key")
-        .sortWithinPartitions("tree", "key", "sketch")
+        .sortWithinPartitions("tree", "key", "sketch", "doc_id")
         .mapInArrow(run, schema)
         .distinct()
     )
