@@ -30,9 +30,9 @@ _WORDS = re.compile(r"[^\W\d_]+").findall
 PREFIXES = (4, 5)
 
 
-def terms_of(word: str) -> set[str]:
+def terms_of(word: str) -> list[str]:
     """A word and its beginnings; the latter are marked with a star."""
-    return {word, *(word[:n] + "*" for n in PREFIXES if len(word) > n)}
+    return [word, *[word[:n] + "*" for n in PREFIXES if len(word) > n]]
 
 
 class ExampleIndex:
@@ -133,20 +133,15 @@ def separating_terms(examples: DataFrame, most: int, least_docs: int = 3) -> lis
 def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
     """Per document the places of its ``terms`` and how often each occurs."""
     place = {t: k for k, t in enumerate(terms)}
-    known: dict[str, tuple[int, ...]] = {}
 
     def count(batch: pa.RecordBatch) -> dict:
-        if len(known) > 500_000:
-            known.clear()
         at, n = [], []
         for text in batch.column(1).to_pylist():
-            seen: dict[int, int] = {}
-            for word in _WORDS((text or "").lower()):
-                found = known.get(word)
-                if found is None:
-                    found = known[word] = tuple(sorted(place[t] for t in terms_of(word) if t in place))
-                for k in found:
-                    seen[k] = seen.get(k, 0) + 1
+            seen: Counter[int] = Counter()
+            for word, times in Counter(_WORDS((text or "").lower())).items():
+                for term in terms_of(word):
+                    if term in place:
+                        seen[place[term]] += times
             at.append(list(seen))
             n.append(list(seen.values()))
         return {"doc_id": batch.column(0), "at": at, "n": n}
