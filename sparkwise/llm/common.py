@@ -26,7 +26,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     upstream is computed twice.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -61,8 +61,8 @@ def passages(text: Column) -> Column:
 
 
 def _digest(text: Column) -> Column:
-    """Hash of a passage, blind to case, white space and empty ends."""
-    return F.md5(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")).cast("binary"))
+    """Hash of a passage, blind to case, white space and empty ends; compared within one conversation only."""
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")))
 
 
 def unquote(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", text: str = "text", role: str = "role") -> DataFrame:
