@@ -129,31 +129,40 @@ def unquote(messages: DataFrame, conversation: str = "conv_id", turn: str = "tur
 def _threads(answered: DataFrame) -> DataFrame:
     """Follow every reply to the message that began its thread.
 
-    Each round doubles the distance covered, so a chain of a million replies takes twenty rounds.
+    Each round doubles the distance covered, so a chain of a million replies takes twenty rounds. Replies
+    that have arrived leave the search, so one long chain costs later rounds no more than its own length.
+    Of several messages with one turn number, the one with the earliest answer carries the thread on.
     """
+    keys, state = ["conv_id", "turn"], ["conv_id", "turn", "version", "reply_to", "thread", "depth", "arrived"]
     links = written(
-        answered.withColumn("thread", F.col("reply_to")).withColumn("depth", F.lit(1).cast("bigint")), "replies"
+        answered.withColumns(
+            {"thread": F.col("reply_to"), "depth": F.lit(1).cast("bigint"), "arrived": F.lit(False)}
+        ).select(state),
+        "replies",
     )
-    while True:
-        up = links.groupBy("conv_id", F.col("turn").alias("thread")).agg(
-            F.min(F.struct("thread", "depth")).alias("up")
+    arrived = links.where("arrived")
+    while not links.isEmpty():
+        wanted = links.select("conv_id", F.col("thread").alias("turn")).distinct()
+        up = (
+            arrived.unionByName(links)
+            .join(wanted, keys, "left_semi")
+            .groupBy("conv_id", F.col("turn").alias("thread"))
+            .agg(F.min(F.struct("reply_to", "version", "thread", "depth", "arrived")).alias("up"))
         )
-        joined = links.join(up, ["conv_id", "thread"], "left")
-        links = written(
-            joined.select(
+        moved = written(
+            links.join(up, ["conv_id", "thread"], "left").select(
                 "conv_id",
                 "turn",
                 "version",
                 "reply_to",
                 F.coalesce("up.thread", "thread").alias("thread"),
                 (F.col("depth") + F.coalesce("up.depth", F.lit(0))).alias("depth"),
-                F.col("up").isNotNull().alias("moved"),
+                F.coalesce("up.arrived", F.lit(True)).alias("arrived"),
             ),
             "replies",
         )
-        if links.where("moved").isEmpty():
-            return links.drop("moved")
-        links = links.drop("moved")
+        arrived, links = arrived.unionByName(moved.where("arrived")), moved.where("not arrived")
+    return arrived.drop("arrived")
 
 
 def chat_text(role: Column, text: Column) -> Column:

@@ -269,3 +269,13 @@ def test_scores_without_labels_or_rows(docs, nothing, labels):
         quality_rules.judge_quality(nothing, labels),
     ):
         assert judged.count() == 0
+
+
+def test_long_reply_chain_next_to_short_ones(spark):
+    # Made-up messages: in conversation 1 each quotes the one before it, in conversation 2 only the first.
+    chain = [(1, k, "user", f"said {k}" + (f"\n> said {k - 1}" if k else "")) for k in range(70)]
+    short = [(2, k, "user", f"said {k}" + ("\n> said 0" if k else "")) for k in range(4)]
+    rows = quotes.unquote(spark.createDataFrame(chain + short, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert len(rows) == 74
+    assert all(r["thread"] == 0 and r["text"] == f"said {r['turn']}" for r in rows)
+    assert all(r["depth"] == (r["turn"] if r["conv_id"] == 1 else min(r["turn"], 1)) for r in rows)
