@@ -165,7 +165,8 @@ def score_quality(
         ),
         "text-features",
     )
-    rows = bounded_sample(labelled(measured, labels, label, folds, held_out), F.col("doc_id"), max_rows).collect()
+    learnable = labelled(measured, labels, label, folds, held_out)
+    rows = bounded_sample(learnable, F.col("doc_id"), max_rows, learnable.count()).collect()
     x = np.array([r["x"] for r in rows], float).reshape(len(rows), len(FEATURES))
     model = fit_additive(x, np.array([r["label"] for r in rows], float))
 

@@ -45,8 +45,14 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
-def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
-    """At most ``rows`` rows, the same ones however the table is partitioned (lowest key hashes)."""
+def bounded_sample(df: DataFrame, key: Column, rows: int, total: int | None = None) -> DataFrame:
+    """At most ``rows`` rows, the same ones however the table is partitioned (lowest key hashes).
+
+    With the table's row count ``total``, partitions send only hashes low enough to be chosen, so what
+    arrives does not grow with their number.
+    """
+    if total and total > 4 * rows:
+        df = df.where(F.xxhash64(key) <= 2 * rows * 2**64 // total - 2**63)
     return df.orderBy(F.xxhash64(key), key).limit(rows)
 
 

@@ -20,7 +20,7 @@ from sparkwise.llm import (
     toxicity,
     url_filter,
 )
-from sparkwise.llm.common import per_batch
+from sparkwise.llm.common import bounded_sample, per_batch
 
 SYLLABLES = ["th", "er", "on", "ing", "re", "é", "ba", "lo", "Mi", "ten", "qu", "or"]
 
@@ -279,3 +279,9 @@ def test_long_reply_chain_next_to_short_ones(spark):
     assert len(rows) == 74
     assert all(r["thread"] == 0 and r["text"] == f"said {r['turn']}" for r in rows)
     assert all(r["depth"] == (r["turn"] if r["conv_id"] == 1 else min(r["turn"], 1)) for r in rows)
+
+
+def test_sample_is_the_same_with_a_known_row_count(spark):
+    rows = spark.range(50_000)
+    plain, counted = (bounded_sample(rows, F.col("id"), 1_000, total).collect() for total in (None, 50_000))
+    assert len(plain) == 1_000 and plain == counted
