@@ -8,11 +8,16 @@ from that place meet in one region, in which the longest common prefixes stand s
 * each document is compared with its neighbours in the order, which covers small regions completely;
 * in larger regions, and again in every deeper one inside, all documents are also compared with the
   region's centre, the document closest to its most frequent values. Copies of one original with a few
-  edits each are linked through the original or through the copy they share edits with, so a region of
-  any size costs a few comparisons per document and never all pairs.
+  edits each are linked through the original or through the copy they share edits with.
 
 Signatures only propose links. Each link is confirmed on the full sets, and confirmed links are joined
-to components by Spark. Links found across all trees are missed with a probability below 0.0001 each.
+to components by Spark.
+
+In a large region, two near copies can stand far from each other and from the centre, as when many
+documents fill in one long template. Documents of large regions that are not connected yet are therefore
+also joined exactly: sets as similar as the threshold asks must share one of their rarest shingles, so
+documents that share none are never compared. Two similar documents meet in no tree at all with a
+probability below 0.0001.
 
 Texts with fewer than five words have one shingle, all their words. Null texts and texts without words
 have an empty set and are linked with nothing. Rows that share an id are one document; their sets are
@@ -26,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwise.llm.common import LOWER_ASCII, per_batch, rows_with, utf8, written
@@ -35,7 +40,7 @@ from sparkwise.sources.tables import read_table
 SHINGLE = 5
 VALUES, TREES, BAND = 128, 16, 4
 #: Neighbours on either side; regions up to this size are compared completely.
-REACH = 4
+REACH = 12
 #: Rows of one region that a task holds at a time.
 MOST_HELD = 200_000
 _MIX = np.random.default_rng(20).integers(1, 2**63, (SHINGLE + 2, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -138,7 +143,10 @@ def region_pairs(sketches: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray,
 
 
 def likely_pairs(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b), a < b, that meet in a tree and whose signatures allow a similarity of ``threshold``."""
+    """Pairs (a, b), a < b, that meet in a tree and whose signatures allow a similarity of ``threshold``.
+
+    A pair (a, a) marks a document of a region too large to be compared completely.
+    """
     spread = (threshold * (1 - threshold) / VALUES) ** 0.5
     least = threshold - 3.5 * spread
     schema = "a bigint, b bigint"
@@ -146,14 +154,17 @@ def likely_pairs(classes: DataFrame, threshold: float) -> DataFrame:
     def compare(rows: pa.Table) -> pa.RecordBatch | None:
         tree = rows["tree"].to_numpy()
         sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, VALUES)
-        i, j = region_pairs(sketches, np.unique(np.stack([tree, rows["key"].to_numpy()]), axis=1, return_inverse=True)[1].ravel())
+        regions = np.unique(np.stack([tree, rows["key"].to_numpy()]), axis=1, return_inverse=True)[1].ravel()
+        i, j = region_pairs(sketches, regions)
         keep = []
         for k in range(0, len(i), 100_000):
             a, b = i[k : k + 100_000], j[k : k + 100_000]
             keep.append((a != b) & ((sketches[a] == sketches[b]).mean(1) >= least))
         keep = np.concatenate(keep) if keep else np.zeros(0, bool)
         ids = rows["doc_id"].to_numpy()
-        pairs = np.unique(np.sort(np.stack([ids[i[keep]], ids[j[keep]]]), 0), axis=1)
+        crowded = ids[np.bincount(regions)[regions] > REACH + 1]
+        pairs = np.stack([np.append(ids[i[keep]], crowded), np.append(ids[j[keep]], crowded)])
+        pairs = np.unique(np.sort(pairs, 0), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,6 +239,58 @@ def confirmed(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     return per_batch(joined, "a bigint, b bigint", check)
 
 
+def rare_pairs(crowded: DataFrame, docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of ``crowded`` documents in different components of ``found`` that can reach ``threshold``.
+
+    Shingles are ordered from rare to common. The first one that two sets share leaves room for at most
+    as many common shingles as follow it in either set, so only the rarest of each set have to be joined.
+    """
+    percent = round(threshold * 100)
+    hashes = WordHashes()
+
+    def sets(batch: pa.RecordBatch) -> dict:
+        with np.errstate(over="ignore"):
+            found = [shingle_set(t, hashes) for t in utf8(batch.column(1))]
+        return {
+            "doc_id": batch.column(0),
+            "digest": [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in found],
+            "size": [len(s) for s in found],
+            "shingles": [s.view(np.int64) for s in found],
+        }
+
+    schema = "doc_id bigint, digest bigint, size int, shingles array<bigint>"
+    own = written(per_batch(rows_with(docs, crowded, "doc_id"), schema, sets), "crowded-sets")
+    each = own.select("doc_id", "digest", "size", F.explode("shingles").alias("shingle"))
+    # A shingle of one document alone links nothing and comes first in the order.
+    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    common_first = Window.partitionBy("doc_id", "digest").orderBy(F.desc("n"), F.desc("shingle"))
+    rare = written(
+        each.join(shared, "shingle")
+        .withColumn("room", F.row_number().over(common_first))
+        .where(F.col("room") * 100 >= F.col("size") * percent)
+        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("shingle", "doc_id", "size", "room", F.coalesce("component", "doc_id").alias("component")),
+        "rare-shingles",
+    )
+    # Of two components at least one is not the largest that has the shingle: only those look for partners.
+    largest = (
+        rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+        .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"))
+        .where("parts > 1")
+        .select("shingle", F.col("most.component").alias("largest"))
+    )
+    several = written(rare.join(largest, "shingle"), "unconnected-shingles")
+    x, y = several.where("component != largest").alias("x"), several.alias("y")
+    return (
+        x.join(y, F.expr(
+            "x.shingle = y.shingle and x.component != y.component"
+            f" and least(x.room, y.room) * {100 + percent} >= (x.size + y.size) * {percent}"
+        ))
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and the smallest node it is connected with, for every node of ``links`` (a, b).
 
@@ -262,8 +325,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .dropDuplicates(["doc_id", "digest"])
     )
     pairs = written(likely_pairs(classes.select("doc_id", "sketch", "keys"), threshold), "likely-pairs")
-    links = confirmed(pairs, texts, threshold)
+    links = written(confirmed(pairs.where("a < b"), texts, threshold), "confirmed-links")
     found = components(links)
+    crowded = pairs.where("a = b").select(F.col("a").alias("doc_id"))
+    more = written(rare_pairs(crowded, texts, found, threshold), "rare-pairs")
+    if not more.isEmpty():
+        found = components(links.union(confirmed(more, texts, threshold)))
     return (
         sets.select("doc_id", "n_shingles", "digest")
         .join(members, "digest", "left")

@@ -200,6 +200,22 @@ def test_near_duplicates_equal_brute_force(docs, nothing, texts):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_among_documents_of_one_template(spark):
+    """Made-up forms: two of each kind are near copies, all others only share the long template."""
+    rng = random.Random(11)
+    template = prose(rng, 300)
+    kinds = [f"{template} {prose(rng, 10)}" for _ in range(300)]
+    forms = [f"{kind} {prose(rng, 21)}" for kind in kinds for _ in range(2)]
+    rng.shuffle(forms)
+    hashes = near_duplicates.WordHashes()
+    with np.errstate(over="ignore"):
+        sets = [set(near_duplicates.shingle_set(t.encode(), hashes).tolist()) for t in forms]
+    expected = {i: next(j for j, b in enumerate(sets) if 100 * len(a & b) >= 85 * len(a | b)) for i, a in enumerate(sets)}
+    assert len(set(expected.values())) == 300
+    rows = spark.createDataFrame(list(enumerate(forms)), "doc_id bigint, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(rows, 0.85).collect()} == expected
+
+
 def test_long_texts_are_worked_through_in_small_parts(spark):
     rows = spark.range(40, numPartitions=1).withColumn("text", F.repeat(F.lit("long "), 60_000))
     parts = per_batch(rows, "id bigint, rows int", lambda b: {"id": b.column(0), "rows": [b.num_rows] * b.num_rows})
