@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
-from math import log
+from math import inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -66,19 +66,24 @@ def load_vocabulary(path: str) -> Vocabulary:
 class Encoder:
     """Best segmentation of texts.
 
-    ``encode`` handles one text. ``encode_batch`` handles many: it segments each distinct word once, all
-    words of one length together in NumPy, and remembers up to ``max_cached`` words between batches.
+    ``encode`` handles one text. ``encode_batch`` handles many: it segments each distinct word once, by
+    the same search, and remembers up to ``max_cached`` words between batches. The ids of a word therefore
+    never depend on the texts around it.
     """
 
     def __init__(self, vocabulary: Vocabulary, max_cached: int = 100_000):
         self.pieces, self.byte_ids, self.longest = vocabulary.pieces, vocabulary.byte_ids, vocabulary.longest
         self.floor = min((s for _, s in self.pieces.values()), default=0.0) - 10.0
         self.splits = not any(MARK in p.lstrip(MARK) for p in self.pieces)
-        # Every beginning of a piece: its ids and log probability, or no chance if it is no piece itself.
-        self.starts = {p[:k]: ((), -1e200) for p in self.pieces for k in range(1, len(p))}
-        self.starts.update({p: ((i,), s) for p, (i, s) in self.pieces.items()})
+        # The pieces as a tree. By character: what can follow, and of the piece that ends there its length and
+        # ids with its log probability, or no chance if none does.
+        self.tree: dict[str, tuple] = {}
+        for piece, (i, chance) in self.pieces.items():
+            node = self.tree
+            for c in piece[:-1]:
+                node = node.setdefault(c, ({}, None, -inf))[0]
+            node[piece[-1]] = node.get(piece[-1], ({},))[0], (len(piece), (i,)), chance
         self.parts = re.compile(f"{MARK}+[^{MARK}]*").findall
-        self.tables = _tables(self.pieces)
         self.max_cached = max_cached
         self._forget()
         texts = {i: p.replace(MARK, " ").encode() for p, (i, _) in self.pieces.items()}
@@ -99,9 +104,9 @@ class Encoder:
         ``score[k]`` and ``back[k]`` belong to boundary ``first + k``: the best log probability up to it,
         and the length and ids of the piece that ends there.
         """
-        starts, longest, n = self.starts, self.longest, len(text)
+        tree, longest, n = self.tree, self.longest, len(text)
         out: list[int] = []
-        first, score, back = 0, [0.0], [None]
+        first, score, back = 0, [0.0] + [-inf] * longest, [None] * (longest + 1)
         for at in range(n):
             k = at - first
             if k >= 2 * longest:
@@ -110,27 +115,21 @@ class Encoder:
                     out += self._path(back, done)
                     first, k = first + done, k - done
                     score, back = score[done:], back[done:]
-            base = score[k]
-            known = len(score)
-            for end in range(at + 1, min(at + longest, n) + 1):
-                found = starts.get(text[at:end])
-                if found is None:
+            base, to, node = score[k], k, tree
+            for c in text[at : at + longest]:
+                if c not in node:
                     break
-                total, to = base + found[1], end - first
-                while known <= to:
-                    score.append(-1e300)
-                    back.append(None)
-                    known += 1
-                if total > score[to]:
-                    score[to], back[to] = total, (end - at, found[0])
-            if known == k + 1 or back[k + 1] is None:
+                node, piece, chance = node[c]
+                to += 1
+                if base + chance > score[to]:
+                    score[to], back[to] = base + chance, piece
+            if back[k + 1] is None:
                 # No piece ends after this character: spell it in bytes.
                 raw = text[at].encode()
-                if known == k + 1:
-                    score.append(0.0)
-                    back.append(None)
                 score[k + 1] = base + self.floor * len(raw)
                 back[k + 1] = 1, tuple(self.byte_ids[b] for b in raw)
+            score.append(-inf)
+            back.append(None)
         return out + self._path(back, n - first)
 
     @staticmethod
@@ -213,65 +212,14 @@ class Encoder:
         return flat.astype(np.int32), counts
 
     def _best(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids of ``words``, with each word's first place and number of ids among them.
-
-        Words of one length share each step of the search.
-        """
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        begin, count = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        flat, total, single = [], 0, []
-        for n in np.unique(sizes):
-            members = np.flatnonzero(sizes == n)
-            if n > 4 * self.longest or len(members) < 8:
-                single += members.tolist()
-                continue
-            codes = np.frombuffer("".join([words[k] for k in members]).encode("utf-32-le"), np.uint32).reshape(-1, n)
-            ids, failed = self._lattice(codes.astype(np.uint64))
-            single += members[failed].tolist()
-            used = ids >= 0
-            count[members] = used.sum(1)
-            begin[members] = total + np.cumsum(count[members]) - count[members]
-            flat.append(ids[used])
-            total += len(flat[-1])
-        for k in single:
-            ids = self._stream(words[k])
-            begin[k], count[k] = total, len(ids)
-            flat.append(np.array(ids, np.int32))
-            total += len(ids)
-        return np.concatenate(flat), begin, count
-
-    def _lattice(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best ids (padded with -1) of equally long words, and which words hold a character without a piece."""
-        m, n = codes.shape
-        sums = np.zeros((n + 1, m), np.uint64)
-        for j in range(n):
-            sums[j + 1] = sums[j] * BASE + codes[:, j] + np.uint64(1)
-        score = np.full((n + 1, m), -1e300)
-        score[0] = 0
-        one_byte = np.array(self.byte_ids, np.int32)
-        size, piece = np.zeros((n + 1, m), np.int64), np.full((n + 1, m), -1, np.int32)
-        for j in range(1, n + 1):
-            for length, (keys, ids, chances, power) in self.tables.items():
-                if length > j:
-                    continue
-                key = sums[j] - sums[j - length] * power
-                at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                hit = np.flatnonzero(keys[at] == key)
-                total = score[j - length][hit] + chances[at[hit]]
-                better = total > score[j][hit]
-                hit, at = hit[better], at[hit[better]]
-                score[j][hit], size[j][hit], piece[j][hit] = total[better], length, ids[at]
-            # Control characters and other ASCII without a piece are spelled as their byte.
-            lost = np.flatnonzero((piece[j] < 0) & (codes[:, j - 1] < 128))
-            score[j][lost], size[j][lost] = score[j - 1][lost] + self.floor, 1
-            piece[j][lost] = one_byte[codes[lost, j - 1].astype(np.int64)]
-        failed = (piece[1:] < 0).any(0) if n else np.zeros(m, bool)
-        failed |= score[n] < -1e200
-        columns, at, every = [], np.full(m, n), np.arange(m)
-        while (at > 0).any():
-            columns.append(np.where(at > 0, piece[at, every], -1))
-            at = np.where(failed, 0, at - size[at, every])
-        return np.stack(columns[::-1], 1), failed
+        """All ids of ``words``, with each word's first place and number of ids among them."""
+        flat: list[int] = []
+        size = np.zeros(len(words), np.int64)
+        for k, word in enumerate(words):
+            ids = self._stream(word)
+            size[k] = len(ids)
+            flat += ids
+        return np.array(flat, np.int32), np.cumsum(size) - size, size
 
     def decode_batch(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """UTF-8 bytes of all texts one after the other, and the number of bytes of each."""
@@ -288,29 +236,6 @@ class Encoder:
         return self.decode_batch(np.array(ids, np.int64), np.array([len(ids)]))[0].tobytes().decode("utf-8", "replace")
 
 
-#: Base of the rolling sums that stand for pieces, modulo 2**64.
-BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _tables(pieces: dict[str, tuple[int, float]]) -> dict[int, tuple]:
-    """Per piece length: sorted rolling sums with ids and log probabilities, and the base to that power."""
-    out, power = {}, np.uint64(1)
-    with np.errstate(over="ignore"):
-        for length in range(1, max(map(len, pieces), default=0) + 1):
-            power = power * BASE
-            own = [p for p in pieces if len(p) == length]
-            if not own:
-                continue
-            codes = np.frombuffer("".join(own).encode("utf-32-le"), np.uint32).reshape(-1, length).astype(np.uint64)
-            key = np.zeros(len(own), np.uint64)
-            for j in range(length):
-                key = key * BASE + codes[:, j] + np.uint64(1)
-            order = np.argsort(key)
-            ids = np.array([pieces[p][0] for p in own], np.int32)[order]
-            out[length] = key[order], ids, np.array([pieces[p][1] for p in own])[order], power
-    return out
-
-
 def _gather(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The slices ``values[begin : begin + size]``, one after the other."""
     total = int(size.sum())

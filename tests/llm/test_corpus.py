@@ -116,6 +116,18 @@ def test_segmentation_is_the_most_likely_one(vocabulary):
         assert sum(chance[i] for i in encoder._stream(text)) == pytest.approx(best[-1])
 
 
+def test_ids_of_a_word_do_not_depend_on_its_batch():
+    # "in%%%" is as likely as in|%|%% and as in|%%|%.
+    plain = {pieces.MARK: -3.0, pieces.MARK + "in": -2.0, "%": -4.0, "%%": -5.0} | {c: -6.0 for c in "abcdefghijkl"}
+    vocabulary = pieces.Vocabulary({p: (256 + k, chance) for k, (p, chance) in enumerate(plain.items())}, list(range(256)))
+    alone = pieces.Encoder(vocabulary).encode("in%%%")
+    others = [c * 5 for c in "abcdefghijkl"]
+    ids, counts = pieces.Encoder(vocabulary).encode_batch(["in%%%", *others])
+    assert ids[: counts[0]].tolist() == alone
+    ids, counts = pieces.Encoder(vocabulary).encode_batch(["in%%%"])
+    assert ids.tolist() == alone
+
+
 def test_nearest_examples_equal_brute_force():
     rng = np.random.default_rng(2)
     vectors = (rng.random((700, 40)) * (rng.random((700, 40)) < 0.1)).astype(np.float32)
