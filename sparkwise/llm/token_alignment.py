@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from hashlib import sha256
 
 import numpy as np
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 from sparkwise.llm.common import per_batch, written
 from sparkwise.sources.tables import read_table
 
-ALIGNED = "doc_id bigint, groups array<struct<a: array<int>, b: array<int>>>"
+ALIGNED = "doc_id bigint, a array<int>, a_sizes array<int>, b array<int>, b_sizes array<int>"
 
 #: Pieces of text whose ids a task remembers.
 MOST_REMEMBERED = 300_000
@@ -89,46 +90,47 @@ class TokenizerPair:
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in pieces]
         self.b_size = np.array([len(p) for p in self.b_bytes])
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known_a: dict[str, bytes] = {}
+        self.known_b: dict[str, bytes] = {}
         self.changed: set[str] = set()
 
     def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) > MOST_REMEMBERED:
-            self.known.clear()
-            self.changed.clear()
-        new = list(pieces.difference(self.known))
+        if len(self.known_a) > MOST_REMEMBERED:
+            for memory in (self.known_a, self.known_b, self.changed):
+                memory.clear()
+        new = list(pieces.difference(self.known_a))
         a = self.a.encode_batch_fast(new, add_special_tokens=False)
         b = self.b.encode([piece[1:] for piece in new], num_threads=1)
         for piece, one, two in zip(new, a, b):
-            self.known[piece] = np.array(one.ids, np.int32).tobytes(), np.array(two, np.int32).tobytes()
+            self.known_a[piece] = array("i", one.ids).tobytes()
+            self.known_b[piece] = array("i", two).tobytes()
             if b"".join([self.b_bytes[i] for i in two]) != piece.encode():
                 self.changed.add(piece)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all texts by either tokenizer, and where each text ends in the first list."""
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
+        """The ids of all texts by either tokenizer, and where each text ends in the two lists."""
         split = [BETWEEN_WORDS.split(" " + text) if text else [] for text in texts]
         self._learn(set().union(*split))
-        a, b, ends = [], [], []
+        a, b = [], []
         for text, pieces in zip(texts, split):
-            ids = [self.known[piece] for piece in pieces]
-            one, two = b"".join([x for x, _ in ids]), b"".join([y for _, y in ids])
+            one, two = b"".join(map(self.known_a.__getitem__, pieces)), b"".join(map(self.known_b.__getitem__, pieces))
             if self.changed and not self.changed.isdisjoint(pieces):
                 if b"".join([self.b_bytes[i] for i in np.frombuffer(two, np.int32)]) != (" " + text).encode():
                     one = two = b""
             a.append(one)
             b.append(two)
-            ends.append(len(one) // 4)
-        return np.frombuffer(b"".join(a), np.int32), np.frombuffer(b"".join(b), np.int32), np.cumsum(ends)
+        ids = [np.frombuffer(b"".join(side), np.int32) for side in (a, b)]
+        return *ids, *(np.cumsum([len(text) // 4 for text in side]) for side in (a, b))
 
 
-def _lists(ends: np.ndarray, values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
+def _lists(ends: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values, pa.int32()))
 
 
 def align_tokens(docs: DataFrame, tokenizer_file: str, piece_file: str) -> DataFrame:
-    """``doc_id`` and the ``groups`` of every text, in order: ids ``a`` and ``b`` that cover the same bytes.
+    """``doc_id``, the ids ``a`` and ``b`` of every text, and how many of either each group takes in turn.
 
-    No group can be cut further: its tokens end together only at its end.
+    The tokens of a group cover the same bytes and end together only at its end, so none can be cut further.
     """
     contents = [open(path, "rb").read() for path in (tokenizer_file, piece_file)]
     loaded: list[TokenizerPair] = []
@@ -137,24 +139,25 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, piece_file: str) -> DataF
         if not loaded:
             loaded.append(TokenizerPair(*contents))
         pair = loaded[0]
-        a, b, ends = pair.encode(batch.column(1).to_pylist())
+        a, b, a_ends, b_ends = pair.encode(batch.column(1).to_pylist())
         # All texts of the batch are aligned at once: each of them ends at a common place.
         in_a, in_b = common_places(np.cumsum(pair.a_size[a]), np.cumsum(pair.b_size[b]))
-        groups = pa.StructArray.from_arrays([_lists(in_a + 1, pa.array(a)), _lists(in_b + 1, pa.array(b))], ["a", "b"])
-        return {"doc_id": batch.column(0), "groups": _lists(np.searchsorted(in_a + 1, ends, "right"), groups)}
+        groups = np.searchsorted(in_a, a_ends)
+        return {
+            "doc_id": batch.column(0),
+            "a": _lists(a_ends, a),
+            "a_sizes": _lists(groups, np.diff(in_a, prepend=-1)),
+            "b": _lists(b_ends, b),
+            "b_sizes": _lists(groups, np.diff(in_b, prepend=-1)),
+        }
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return per_batch(texts, ALIGNED, align)
 
 
-def _parts(groups: pa.ListArray) -> tuple[np.ndarray, ...]:
-    """Ids and group ends of either side, and the number of groups up to each row's end."""
-    a, b = groups.flatten().flatten()
-    sides = []
-    for side in (a, b):
-        ends = side.offsets.to_numpy()
-        sides += [side.values.to_numpy()[ends[0] : ends[-1]], ends[1:] - ends[0]]
-    return *sides, groups.offsets.to_numpy()[1:] - groups.offsets[0].as_py()
+def _links(a: np.ndarray, a_sizes: np.ndarray, b: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
+    """The last tokens of each group, as one number."""
+    return a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1]
 
 
 def linked_ids(aligned: DataFrame) -> DataFrame:
@@ -165,11 +168,10 @@ def linked_ids(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batch: pa.RecordBatch) -> dict:
-        a, a_ends, b, b_ends, _ = _parts(batch.column(0))
-        pairs, n = np.unique(a[a_ends - 1].astype(np.int64) << 32 | b[b_ends - 1], return_counts=True)
+        pairs, n = np.unique(_links(*(column.flatten().to_numpy() for column in batch.columns)), return_counts=True)
         return {"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n}
 
-    return per_batch(aligned.select("groups"), "a int, b int, n bigint", count).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return per_batch(aligned.select("a", "a_sizes", "b", "b_sizes"), "a int, b int, n bigint", count).groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def _spelled(ids: int) -> np.ndarray:
@@ -192,35 +194,36 @@ def summarise_alignment(aligned: DataFrame) -> DataFrame:
     names = [_spelled(1)]
 
     def summarise(batch: pa.RecordBatch) -> dict:
-        a, a_ends, b, b_ends, rows = _parts(batch.column(1))
+        a, a_sizes, b, b_sizes = (column.flatten().to_numpy() for column in batch.columns[1:])
+        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        end = np.cumsum(batch.column(2).value_lengths().to_numpy())
+        begin = np.concatenate([[0], end[:-1]])
         if (most_ids := 1 + max(a.max(initial=0), b.max(initial=0))) > names[0].shape[1]:
             names[0] = _spelled(most_ids)
-        links = n[np.searchsorted(keys, a[a_ends - 1].astype(np.int64) << 32 | b[b_ends - 1])]
+        links = n[np.searchsorted(keys, _links(a, a_sizes, b, b_sizes))]
         # Each group's tokens a, then its tokens b; the mark after an id says what it ends.
-        a_sizes, b_sizes = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
         a_mark, b_mark = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         a_mark[a_ends - 1], b_mark[b_ends - 1] = 1, 2
         spelled = np.empty(len(a) + len(b), object)
         spelled[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = names[0][a_mark, a]
         spelled[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = names[0][b_mark, b]
-        begin = np.concatenate([[0], rows[:-1]])
         total = lambda values: np.concatenate([[0], np.cumsum(values)])
-        between = lambda values: total(values)[rows] - total(values)[begin]
-        ends = total(a_sizes + b_sizes)
-        texts = [b"".join(spelled[ends[i] : ends[j]].tolist())[:-1] for i, j in zip(begin, rows)]
+        between = lambda values: total(values)[end] - total(values)[begin]
+        place = total(a_sizes + b_sizes)
+        texts = [b"".join(spelled[place[i] : place[j]].tolist())[:-1] for i, j in zip(begin, end)]
         return {
             "doc_id": batch.column(0),
             "n_a": between(a_sizes),
             "n_b": between(b_sizes),
-            "n_groups": rows - begin,
-            "n_links": rows - begin,
+            "n_groups": end - begin,
+            "n_links": end - begin,
             "n_best": between(links == most[b[b_ends - 1]]),
             "count_sum": between(links),
             "groups_sha256": [sha256(text).hexdigest() if text else "" for text in texts],
         }
 
     counts = ", ".join(f"{c} bigint" for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
-    return per_batch(aligned.select("doc_id", "groups"), f"{counts}, groups_sha256 string", summarise)
+    return per_batch(aligned.select("doc_id", "a", "a_sizes", "b", "b_sizes"), f"{counts}, groups_sha256 string", summarise)
 
 
 def aligned_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

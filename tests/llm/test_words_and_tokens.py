@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -133,7 +134,10 @@ def test_alignment_equals_brute_force(docs, texts):
                 owner[int(np.searchsorted(shared, end))][side].append(token)
         groups[i] = [owner[k] for k in range(len(shared))]
         links.update((x[-1], y[-1]) for x, y in groups[i])
-    assert {r["doc_id"]: [(g["a"], g["b"]) for g in r["groups"]] for r in aligned.collect()} == groups
+    for row in aligned.collect():
+        a, b = iter(row["a"]), iter(row["b"])
+        own = [(list(islice(a, m)), list(islice(b, n))) for m, n in zip(row["a_sizes"], row["b_sizes"], strict=True)]
+        assert own == groups[row["doc_id"]] and not [*a, *b]
 
     best = {b: max(n for (_, y), n in links.items() if y == b) for _, b in links}
     for row in token_alignment.summarise_alignment(aligned).collect():
