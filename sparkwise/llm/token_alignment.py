@@ -28,8 +28,6 @@ from tokenizers import Tokenizer
 from sparkwise.llm.common import per_batch, written
 from sparkwise.sources.tables import read_table
 
-ALIGNED = "doc_id bigint, a array<int>, a_sizes array<int>, b array<int>, b_sizes array<int>"
-
 #: Pieces of text whose ids a task remembers.
 MOST_REMEMBERED = 300_000
 
@@ -90,6 +88,8 @@ class TokenizerPair:
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in pieces]
         self.b_size = np.array([len(p) for p in self.b_bytes])
+        largest = max(len(self.a_size), len(self.b_size))
+        self.spelled = np.array([[b"%d%s" % (i, mark) for i in range(largest)] for mark in (b",", b"|", b";")], object)
         self.known_a: dict[str, bytes] = {}
         self.known_b: dict[str, bytes] = {}
         self.changed: set[str] = set()
@@ -122,112 +122,107 @@ class TokenizerPair:
         ids = [np.frombuffer(b"".join(side), np.int32) for side in (a, b)]
         return *ids, *(np.cumsum([len(text) // 4 for text in side]) for side in (a, b))
 
+    def align(self, texts: list[str | None]) -> tuple:
+        """Ids, group sizes and text ends of either side, and the number of groups up to each text's end.
 
-def _lists(ends: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values, pa.int32()))
+        All texts are aligned at once: each of them ends at a common place.
+        """
+        a, b, a_ends, b_ends = self.encode(texts)
+        in_a, in_b = common_places(np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b]))
+        sizes = [np.diff(places, prepend=-1) for places in (in_a, in_b)]
+        return (a, sizes[0], a_ends), (b, sizes[1], b_ends), np.searchsorted(in_a, a_ends)
 
 
-def align_tokens(docs: DataFrame, tokenizer_file: str, piece_file: str) -> DataFrame:
-    """``doc_id``, the ids ``a`` and ``b`` of every text, and how many of either each group takes in turn.
-
-    The tokens of a group cover the same bytes and end together only at its end, so none can be cut further.
-    """
+def _with_tokenizers(docs: DataFrame, schema: str, tokenizer_file: str, piece_file: str, work) -> DataFrame:
+    """Apply ``work(pair, texts)`` to the documents; each task loads its tokenizers once."""
     contents = [open(path, "rb").read() for path in (tokenizer_file, piece_file)]
     loaded: list[TokenizerPair] = []
 
-    def align(batch: pa.RecordBatch) -> dict:
+    def run(batch: pa.RecordBatch) -> dict:
         if not loaded:
             loaded.append(TokenizerPair(*contents))
-        pair = loaded[0]
-        a, b, a_ends, b_ends = pair.encode(batch.column(1).to_pylist())
-        # All texts of the batch are aligned at once: each of them ends at a common place.
-        in_a, in_b = common_places(np.cumsum(pair.a_size[a]), np.cumsum(pair.b_size[b]))
-        groups = np.searchsorted(in_a, a_ends)
-        return {
-            "doc_id": batch.column(0),
-            "a": _lists(a_ends, a),
-            "a_sizes": _lists(groups, np.diff(in_a, prepend=-1)),
-            "b": _lists(b_ends, b),
-            "b_sizes": _lists(groups, np.diff(in_b, prepend=-1)),
-        }
+        return {"doc_id": batch.column(0)} | work(loaded[0], batch.column(1).to_pylist())
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return per_batch(texts, ALIGNED, align)
+    return per_batch(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), schema, run)
 
 
-def _links(a: np.ndarray, a_sizes: np.ndarray, b: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
-    """The last tokens of each group, as one number."""
-    return a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1]
+def _lists(ends: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values, kind))
 
 
-def linked_ids(aligned: DataFrame) -> DataFrame:
-    """How often a token ``a`` and a token ``b`` end together in all texts: columns ``a``, ``b`` and ``n``.
+def align_tokens(docs: DataFrame, tokenizer_file: str, piece_file: str) -> DataFrame:
+    """``doc_id``, the ids ``a`` and ``b`` of every text, and how many of either each group takes in turn.
 
-    The shorter one of such a pair is the other's ending, so there are never more pairs than the two
-    vocabularies have bytes, however many texts are counted.
+    The tokens of a group cover the same bytes and end together only at its end, so none can be cut further.
     """
 
-    def count(batch: pa.RecordBatch) -> dict:
-        pairs, n = np.unique(_links(*(column.flatten().to_numpy() for column in batch.columns)), return_counts=True)
-        return {"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n}
-
-    return per_batch(aligned.select("a", "a_sizes", "b", "b_sizes"), "a int, b int, n bigint", count).groupBy("a", "b").agg(F.sum("n").alias("n"))
-
+    def align(pair: TokenizerPair, texts: list[str | None]) -> dict:
+        *sides, groups = pair.align(texts)
+        return {
+            column: _lists(ends, values, pa.int32())
+            for name, (ids, sizes, text_ends) in zip("ab", sides)
+            for column, ends, values in ((name, text_ends, ids), (f"{name}_sizes", groups, sizes))
+        }
 
-def _spelled(ids: int) -> np.ndarray:
-    """All ids below ``ids`` in decimal: followed by a comma, by a bar, and by a semicolon."""
-    return np.array([[b"%d%s" % (i, mark) for i in range(ids)] for mark in (b",", b"|", b";")], object)
+    schema = "doc_id bigint, a array<int>, a_sizes array<int>, b array<int>, b_sizes array<int>"
+    return _with_tokenizers(docs, schema, tokenizer_file, piece_file, align)
 
 
-def summarise_alignment(aligned: DataFrame) -> DataFrame:
-    """Per row of ``align_tokens``: numbers of tokens, groups and links, a digest, and how usual its links are.
+def summarise_alignment(docs: DataFrame, tokenizer_file: str, piece_file: str) -> DataFrame:
+    """Per text: numbers of tokens, groups and links, a digest of the groups, and how usual its links are.
 
     A link is a pair of tokens that end together. ``n_best`` counts those whose ids are linked at least as
     often as any others with the same ``b``; ``count_sum`` adds up how often each link's ids are linked.
     """
-    # Bounded by the vocabularies (see linked_ids), so it can go to every task.
-    table = linked_ids(aligned).toArrow()
-    a, b, n = (table.column(c).to_numpy().astype(np.int64) for c in ("a", "b", "n"))
-    keys, n = np.sort(a << 32 | b), n[np.argsort(a << 32 | b)]
-    most = np.zeros(b.max(initial=0) + 1, np.int64)
-    np.maximum.at(most, keys & 0xFFFFFFFF, n)
-    names = [_spelled(1)]
-
-    def summarise(batch: pa.RecordBatch) -> dict:
-        a, a_sizes, b, b_sizes = (column.flatten().to_numpy() for column in batch.columns[1:])
-        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-        end = np.cumsum(batch.column(2).value_lengths().to_numpy())
-        begin = np.concatenate([[0], end[:-1]])
-        if (most_ids := 1 + max(a.max(initial=0), b.max(initial=0))) > names[0].shape[1]:
-            names[0] = _spelled(most_ids)
-        links = n[np.searchsorted(keys, _links(a, a_sizes, b, b_sizes))]
-        # Each group's tokens a, then its tokens b; the mark after an id says what it ends.
-        a_mark, b_mark = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-        a_mark[a_ends - 1], b_mark[b_ends - 1] = 1, 2
+
+    def summarise(pair: TokenizerPair, texts: list[str | None]) -> dict:
+        (a, a_sizes, a_ends), (b, b_sizes, b_ends), groups = pair.align(texts)
+        # In decimal, each group's tokens a and then its tokens b, with the mark that follows each.
+        a_last, b_last = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
+        a_mark, b_mark = np.zeros(len(a), np.int8), np.zeros(len(b), np.int8)
+        a_mark[a_last], b_mark[b_last] = 1, 2
         spelled = np.empty(len(a) + len(b), object)
-        spelled[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = names[0][a_mark, a]
-        spelled[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = names[0][b_mark, b]
-        total = lambda values: np.concatenate([[0], np.cumsum(values)])
-        between = lambda values: total(values)[end] - total(values)[begin]
-        place = total(a_sizes + b_sizes)
-        texts = [b"".join(spelled[place[i] : place[j]].tolist())[:-1] for i, j in zip(begin, end)]
+        spelled[np.arange(len(a)) + np.repeat(b_last + 1 - b_sizes, a_sizes)] = pair.spelled[a_mark, a]
+        spelled[np.arange(len(b)) + np.repeat(a_last + 1, b_sizes)] = pair.spelled[b_mark, b]
+        cuts = np.concatenate([[0], a_ends + b_ends])
+        digested = [b"".join(spelled[i:j].tolist())[:-1] for i, j in zip(cuts, cuts[1:])]
+        links = a[a_last].astype(np.int64) << 32 | b[b_last]
+        own = [np.unique(part, return_counts=True) for part in np.split(links, groups[:-1])]
+        ends = np.cumsum([len(ids) for ids, _ in own])
         return {
-            "doc_id": batch.column(0),
-            "n_a": between(a_sizes),
-            "n_b": between(b_sizes),
-            "n_groups": end - begin,
-            "n_links": end - begin,
-            "n_best": between(links == most[b[b_ends - 1]]),
-            "count_sum": between(links),
-            "groups_sha256": [sha256(text).hexdigest() if text else "" for text in texts],
+            "n_a": np.diff(a_ends, prepend=0),
+            "n_b": np.diff(b_ends, prepend=0),
+            "n_groups": np.diff(groups, prepend=0),
+            "groups_sha256": [sha256(text).hexdigest() if text else "" for text in digested],
+            "links": _lists(ends, np.concatenate([ids for ids, _ in own]), pa.int64()),
+            "times": _lists(ends, np.concatenate([n for _, n in own]), pa.int32()),
         }
 
-    counts = ", ".join(f"{c} bigint" for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
-    return per_batch(aligned.select("doc_id", "a", "a_sizes", "b", "b_sizes"), f"{counts}, groups_sha256 string", summarise)
+    schema = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>, times array<int>"
+    texts = written(_with_tokenizers(docs, schema, tokenizer_file, piece_file, summarise), "token-links")
+
+    # The shorter token of a link is the other's ending, so however many texts there are, there are never more
+    # different links than the two vocabularies have bytes. Their counts can go to every task.
+    link = F.explode(F.arrays_zip("links", "times")).alias("link")
+    counts = texts.select(link).groupBy("link.links").agg(F.sum("link.times").alias("n")).orderBy("links").toArrow()
+    known, n = (counts.column(c).to_numpy() for c in ("links", "n"))
+    most = np.zeros((known & 0xFFFFFFFF).max(initial=0) + 1, np.int64)
+    np.maximum.at(most, known & 0xFFFFFFFF, n)
+
+    def weigh(batch: pa.RecordBatch) -> dict:
+        links, times = (batch.column(c).flatten().to_numpy() for c in ("links", "times"))
+        ends = np.cumsum(np.concatenate([[0], batch.column("links").value_lengths().to_numpy()]))
+        count = n[np.searchsorted(known, links)]
+        best, total = (np.concatenate([[0], np.cumsum(x * times)]) for x in (count == most[links & 0xFFFFFFFF], count))
+        kept = {c: batch.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")}
+        return kept | {"n_links": kept["n_groups"], "n_best": np.diff(best[ends]), "count_sum": np.diff(total[ends])}
+
+    numbers = ", ".join(f"{c} bigint" for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
+    return per_batch(texts, f"{numbers}, groups_sha256 string", weigh)
 
 
 def aligned_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Align a byte-level and a SentencePiece tokenizer over ``documents`` and summarise each text's groups."""
     files = tokenizer_folder or os.environ["TOKENIZER_DIR"]
     paths = [os.path.join(files, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    return summarise_alignment(written(align_tokens(read_table(spark, folder, "documents"), *paths), "token-groups"))
+    return summarise_alignment(read_table(spark, folder, "documents"), *paths)

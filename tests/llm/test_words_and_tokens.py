@@ -119,7 +119,6 @@ def test_alignment_equals_brute_force(docs, texts):
     def size(piece):
         return 1 if re.fullmatch("<0x..>", piece) else len(piece.replace("▁", " ").encode())
 
-    aligned = token_alignment.align_tokens(docs, *paths).cache()
     groups, links = {}, Counter()
     for i, text in [*enumerate(texts), (0, texts[0]), (None, "hello world")]:
         kept = text and "▁" not in text
@@ -134,13 +133,13 @@ def test_alignment_equals_brute_force(docs, texts):
                 owner[int(np.searchsorted(shared, end))][side].append(token)
         groups[i] = [owner[k] for k in range(len(shared))]
         links.update((x[-1], y[-1]) for x, y in groups[i])
-    for row in aligned.collect():
+    for row in token_alignment.align_tokens(docs, *paths).collect():
         a, b = iter(row["a"]), iter(row["b"])
         own = [(list(islice(a, m)), list(islice(b, n))) for m, n in zip(row["a_sizes"], row["b_sizes"], strict=True)]
         assert own == groups[row["doc_id"]] and not [*a, *b]
 
     best = {b: max(n for (_, y), n in links.items() if y == b) for _, b in links}
-    for row in token_alignment.summarise_alignment(aligned).collect():
+    for row in token_alignment.summarise_alignment(docs, *paths).collect():
         own = groups[row["doc_id"]]
         ids = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in own)
         counts = [(links[a[-1], b[-1]], best[b[-1]]) for a, b in own]
@@ -152,4 +151,4 @@ def test_alignment_equals_brute_force(docs, texts):
 
 def test_alignment_of_nothing(docs):
     paths = [vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")]
-    assert token_alignment.summarise_alignment(token_alignment.align_tokens(docs.where("doc_id < 0"), *paths)).count() == 0
+    assert token_alignment.summarise_alignment(docs.where("doc_id < 0"), *paths).count() == 0
