@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwise.operators import graph
-from sparkwise.plans.recommender import interactions, rating_cooccurrence
+from sparkwise.operators import graph, itemsets
+from sparkwise.plans.recommender import rating_cooccurrence
+from sparkwise.sources.tables import read_table
 
 
 def co_rating_edges(spark: SparkSession, folder: str, min_users: int = 2) -> DataFrame:
@@ -30,16 +31,12 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.connected_components(co_rating_edges(spark, folder))
 
 
-def baskets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's set of distinct content items."""
-    return interactions(spark, folder).groupBy("user_id").agg(F.collect_set("content_id").alias("items"))
-
-
 def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
-    """Content itemsets in at least 1% of user baskets."""
-    return graph.frequent_itemsets(baskets(spark, folder), "items", min_support)
+    """Closed content itemsets that at least 1% of users used, whatever they did with the items."""
+    return itemsets.closed_itemsets(read_table(spark, folder, "interactions"), "user_id", "content_id", min_support)
 
 
-def association_rules(spark: SparkSession, folder: str, min_confidence: float = 0.5) -> DataFrame:
-    """Rules between frequent content itemsets with confidence of at least 0.5."""
-    return graph.association_rules(frequent_itemsets(spark, folder), min_confidence)
+def association_rules(spark: SparkSession, folder: str, min_support: float = 0.01, min_confidence: float = 0.5) -> DataFrame:
+    """Rules between frequent content itemsets with a confidence of at least 0.5, without those that follow from others."""
+    rows = read_table(spark, folder, "interactions")
+    return itemsets.association_rules(rows, "user_id", "content_id", min_support, min_confidence)
