@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sparkwise.functions.distributions import normal_two_sided
 from sparkwise.functions.hashing import uniform
+from sparkwise.operators.outliers import local_outlier_factors
 from sparkwise.operators import evaluate, prepare
 from sparkwise.operators.profile import numeric_columns
 from sparkwise.operators.quantiles import exact_quantiles
@@ -469,6 +470,12 @@ def isolation_forest_outliers(spark: SparkSession, folder: str, trees: int = 100
     return scores.select(KEY, "score", (F.col("score") >= F.lit(cut)).alias("is_outlier"))
 
 
+def lof_outliers(spark: SparkSession, folder: str, neighbours: int = 20, share: float = 0.1) -> DataFrame:
+    """Local outlier factors of the credit applications over 20 nearest neighbours, the top 10% flagged."""
+    df = credit(spark, folder)
+    return local_outlier_factors(df, KEY, numeric_columns(df, exclude=[KEY]), neighbours, share)
+
+
 def gradient_descent_fit(spark: SparkSession, folder: str, steps: int = 100, rate: float = 0.01) -> DataFrame:
     """Full-batch gradient descent for m x + c, m1 x + m2 x^2 + c and tanh(m x + c) with the loss per step.
 
