@@ -92,11 +92,8 @@ def nearest_by_angle(queries: DataFrame, stored: DataFrame, key: str, vector: st
             part = seekers.iloc[start : start + 500]
             cosine = np.round(np.stack(part["vector"]) @ values.T, 12)
             best = np.argsort(-cosine, axis=1, kind="stable")[:, :k]
-            found.append(pd.DataFrame({
-                "query_id": np.repeat(part["id"].to_numpy(), best.shape[1]),
-                "hit_id": ids[best].ravel(),
-                "cosine": np.take_along_axis(cosine, best, axis=1).ravel(),
-            }))
+            asked, near = np.repeat(part["id"].to_numpy(), best.shape[1]), np.take_along_axis(cosine, best, axis=1)
+            found.append(pd.DataFrame({"query_id": asked, "hit_id": ids[best].ravel(), "cosine": near.ravel()}))
         return pd.concat(found)
 
     def hits(seekers: DataFrame) -> DataFrame:
