@@ -119,6 +119,18 @@ def user_history(
     )
 
 
+def draw_active_user(interactions: DataFrame, min_interactions: int, seed: int, default: int = 1) -> DataFrame:
+    """One user with at least ``min_interactions``, each with the same chance however active.
+
+    The draw is the lowest seeded hash of a user id, so it doesn't depend on the order of the rows. Without an
+    eligible user it is ``default`` with 0 interactions.
+    """
+    users = interactions.where("user_id is not null").groupBy("user_id").agg(F.count("*").alias("interaction_count"))
+    eligible = users.where(F.col("interaction_count") >= min_interactions).withColumn("draw", uniform(seed, "user_id"))
+    nobody = interactions.sparkSession.range(1).select(F.lit(default).cast("bigint").alias("user_id"), F.lit(0).cast("bigint").alias("interaction_count"), F.lit(2.0).alias("draw"))
+    return eligible.unionByName(nobody).orderBy("draw", "user_id").limit(1).drop("draw")
+
+
 def most_active_user(
     interactions: DataFrame,
     as_of: _dt.datetime,

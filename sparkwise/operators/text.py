@@ -147,8 +147,8 @@ def extract_paragraphs(df: DataFrame, key: str, html: str) -> DataFrame:
     """Paragraph text of each HTML page: scripts, styles and comments removed, tags stripped,
     entities decoded and white space collapsed; pages without paragraph text are dropped."""
     h = F.col(html)
-    h = F.regexp_replace(h, r"(?is)<!--.*?-->", " ")
-    h = F.regexp_replace(h, r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>", " ")
+    h = F.regexp_replace(h, r"(?is)<!--.*?-->", "")
+    h = F.regexp_replace(h, r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>", "")
     h = F.regexp_replace(h, r"(?is)</body\s*>.*$", "")
     paras = F.regexp_extract_all(h, F.lit(r"(?is)<p(?:\s[^>]*)?>(.*?)(?=<p(?:\s[^>]*)?>|</p\s*>|$)"), 1)
     cleaned = F.transform(paras, lambda p: _collapse(decode_entities(F.regexp_replace(p, r"(?s)<[^>]*>", ""))))

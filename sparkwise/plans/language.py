@@ -14,6 +14,7 @@ from sparkwise.operators import ngram as ng
 from sparkwise.operators import prepare
 from sparkwise.operators import text as tops
 from sparkwise.operators.quantiles import quantile_columns
+from sparkwise.session import scratch_path
 from sparkwise.sources.tables import read_table
 
 KEY = "sentence_id"
@@ -73,8 +74,8 @@ def tfidf_weights(spark: SparkSession, folder: str, out: str | None = None) -> D
     """Unit-length TF-IDF rows over the 1,000 most frequent terms; summed weight per term to ``out``."""
     docs = sentences(spark, folder).select(KEY, tx.terms("sentence").alias("terms"))
     weights, _model = tops.tfidf(docs, KEY, "terms", 1000)
-    if out:
-        weights.groupBy("term").agg(F.sum("weight").alias("total_weight")).write.mode("overwrite").parquet(out)
+    out = out or scratch_path(spark, "tfidf-weights")
+    weights.groupBy("term").agg(F.sum("weight").alias("total_weight")).write.mode("overwrite").parquet(out)
     return weights
 
 
@@ -82,10 +83,10 @@ def lexicon_sentiment(spark: SparkSession, folder: str, lexicon: DataFrame, out:
     """Polarity of each sentence from a supplied (token, polarity) lexicon; corpus summary to ``out``."""
     toks = normalize_tokenize(spark, folder)
     pol = tops.lexicon_polarity(toks, KEY, lexicon)
-    if out:
-        pol.agg(F.avg("polarity").alias("mean_polarity")).write.mode("overwrite").parquet(f"{out}/mean")
-        pol.groupBy("polarity").agg(F.count(F.lit(1)).alias("sentences")).write.mode("overwrite").parquet(
-            f"{out}/distribution")
+    out = out or scratch_path(spark, "lexicon-sentiment")
+    pol.agg(F.avg("polarity").alias("mean_polarity")).write.mode("overwrite").parquet(f"{out}/mean")
+    pol.groupBy("polarity").agg(F.count(F.lit(1)).alias("sentences")).write.mode("overwrite").parquet(
+        f"{out}/distribution")
     return pol
 
 
@@ -271,6 +272,7 @@ def topic_model_lda(spark: SparkSession, folder: str, k: int = 5, words: int = 1
 
 def vote_text_classifier(spark: SparkSession, folder: str, out: str | None = None, seed: int = 42) -> DataFrame:
     """Naive Bayes prediction of up_votes from sentence words, plain and with class undersampling."""
+    out = out or scratch_path(spark, "vote-text-classifier")
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import CountVectorizer
 
@@ -287,9 +289,8 @@ def vote_text_classifier(spark: SparkSession, folder: str, out: str | None = Non
         t = train if variant == "plain" else train.join(prepare.undersample(train, KEY, "label", seed).select(KEY),
                                                         KEY, "left_semi")
         model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(cv.transform(t))
-        if out:
-            cv.write().overwrite().save(f"{out}/vocabulary")
-            model.write().overwrite().save(f"{out}/model_{variant}")
+        cv.write().overwrite().save(f"{out}/vocabulary")
+        model.write().overwrite().save(f"{out}/model_{variant}")
         pred = model.transform(cv.transform(test))
         p = pred.select(F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
         tp = p.where(F.col("label") == F.col("prediction")).groupBy("label").agg(F.count(F.lit(1)).alias("tp"))

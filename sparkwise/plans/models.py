@@ -112,8 +112,8 @@ def logistic_glm(spark: SparkSession, folder: str, out: str | None = None) -> Da
     for t, b, e in zip(terms, est, se):
         z = float(b / e) if e else None
         rows.append((t, float(b), float(e), z, float(normal_two_sided(z)) if z is not None else None))
-    if out:
-        model.transform(data).select(KEY, F.col("prediction").alias("probability")).write.mode("overwrite").parquet(out)
+    out = out or scratch_path(spark, "logistic-glm")
+    model.transform(data).select(KEY, F.col("prediction").alias("probability")).write.mode("overwrite").parquet(out)
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, z double, p_value double")
 
 
@@ -170,6 +170,7 @@ def _fit_fixed_tree(train: DataFrame, criterion: str, depth: int):
 
 def credit_decision_tree(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Classification trees at 50/50, 70/30 and 80/20 splits, depth chosen by 10-fold CV; test accuracy."""
+    out = out or scratch_path(spark, "credit-decision-tree")
     df = _clean(credit(spark, folder))
     rows = []
     for p in (0.5, 0.7, 0.8):
@@ -182,8 +183,7 @@ def credit_decision_tree(spark: SparkSession, folder: str, out: str | None = Non
             tree = model.stages[-1]
             acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double")),
                                             F.count(F.lit(1))).first()
-            if out:
-                model.write().overwrite().save(f"{out}/tree_p{int(p * 100)}_{criterion}")
+            model.write().overwrite().save(f"{out}/tree_p{int(p * 100)}_{criterion}")
             rows.append((p, criterion, float(acc[0]), int(tree.numNodes), int(tree.depth), int(acc[1])))
     return spark.createDataFrame(rows, "p double, criterion string, accuracy double, nodes int, depth int, test_rows bigint")
 
@@ -257,9 +257,9 @@ def tree_rules(spark: SparkSession, folder: str, out: str | None = None) -> Data
         F.count(F.lit(1)).alias("support"), F.avg("label").alias("share_good"))
     rules = spark.createDataFrame([(i, c, p) for i, (c, p) in enumerate(leaves)],
                                   "leaf int, conditions array<string>, prediction int")
-    if out:
-        imp = [(names[i], float(v)) for i, v in enumerate(tree.featureImportances.toArray())]
-        spark.createDataFrame(imp, "feature string, importance double").write.mode("overwrite").parquet(out)
+    out = out or scratch_path(spark, "tree-rules")
+    imp = [(names[i], float(v)) for i, v in enumerate(tree.featureImportances.toArray())]
+    spark.createDataFrame(imp, "feature string, importance double").write.mode("overwrite").parquet(out)
     return rules.join(counts, "leaf", "left").select(
         "leaf", "conditions", "prediction", F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
         "share_good")
@@ -294,7 +294,7 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def random_forest_models(spark: SparkSession, folder: str) -> DataFrame:
     """100-tree regression forest for amount and classification forest for response, held-out metrics."""
-    df = _clean(credit(spark, folder))
+    df = _clean(credit(spark, folder)).dropna()
     split = df.withColumn("_test", uniform(42, KEY) < 0.2)
     train, test = split.where(~F.col("_test")), split.where(F.col("_test"))
     rows = []
@@ -337,7 +337,8 @@ def cross_validated_tuning(spark: SparkSession, folder: str, folds: int = 5, see
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic, tree and forest on one 70/30 stratified split: metrics and the best by accuracy."""
     df = _clean(credit(spark, folder))
-    train, test = _stratified(df, 0.7)
+    # All models are judged on the same rows: those that the logistic one can score.
+    train, test = (part.dropna() for part in _stratified(df, 0.7))
     glm_train, _ = _glm_frame(train)
     glm_test, _ = _glm_frame(test)
     preds = {

@@ -44,6 +44,11 @@ FROM s ORDER BY favorite_rate DESC, interaction_count DESC, content_id LIMIT 10
 """
 
 
+def sample_eligible_users(spark: SparkSession, folder: str) -> DataFrame:
+    """One user with at least five interactions, drawn at random for a trial recommendation."""
+    return rec.draw_active_user(interactions(spark, folder), min_interactions=5, seed=42)
+
+
 def interaction_content_join(spark: SparkSession, folder: str) -> DataFrame:
     """Interactions with their item's title, type and like count; orphans are dropped."""
     catalog = read_table(spark, folder, "content_catalog").select(

@@ -67,10 +67,10 @@ def content_feature_vectors(spark: SparkSession, folder: str, out: str | None =
     """Scorer features of the labelled items; the fitted scaling, vocabulary and idf go to ``out``."""
     labels = content_engagement_labels(spark, folder)
     fitted = fit_item_features(labels)
-    if out:
-        fitted["idf"].write.mode("overwrite").parquet(f"{out}/idf")
-        spark.createDataFrame([(json.dumps(fitted["scaling"]),)], "value string").write.mode("overwrite").text(
-            f"{out}/scaling")
+    out = out or scratch_path(spark, "content-feature-vectors")
+    fitted["idf"].write.mode("overwrite").parquet(f"{out}/idf")
+    spark.createDataFrame([(json.dumps(fitted["scaling"]),)], "value string").write.mode("overwrite").text(
+        f"{out}/scaling")
     return item_features(labels, fitted)
 
 
