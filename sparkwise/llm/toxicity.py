@@ -149,6 +149,16 @@ def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
     return per_batch(docs, "doc_id bigint, at array<int>, n array<int>", count)
 
 
+def document_frequencies(counts: DataFrame) -> DataFrame:
+    """In how many documents each term place ``at`` occurs; summed up per batch before the shuffle."""
+
+    def count(batch: pa.RecordBatch) -> dict:
+        places, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+        return {"at": places, "n": n}
+
+    return per_batch(counts.select("at"), "at int, n bigint", count).groupBy("at").agg(F.sum("n").alias("n"))
+
+
 def _vectors(at: pa.Array, n: pa.Array, idf: np.ndarray) -> np.ndarray:
     """Unit TF-IDF vectors from lists of places and counts."""
     out = np.zeros((len(at), len(idf)), np.float32)
@@ -179,8 +189,8 @@ def score_toxicity(
     counts = written(term_counts(texts, terms), "term-counts")
     idf = np.ones(len(terms), np.float32)
     total = counts.count()
-    for r in counts.select(F.explode("at").alias("at")).groupBy("at").count().collect():
-        idf[r["at"]] = np.log((1 + total) / (1 + r["count"])) + 1
+    for r in document_frequencies(counts).collect():
+        idf[r["at"]] = np.log((1 + total) / (1 + r["n"])) + 1
     rows = counts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
     lists = lambda c: pa.array([r[c] for r in rows], pa.list_(pa.int32()))
     vectors, y = _vectors(lists("at"), lists("n"), idf), np.array([r["label"] for r in rows], float)
