@@ -41,6 +41,8 @@ SHINGLE = 5
 VALUES, TREES, BAND = 128, 16, 4
 #: Neighbours on either side; regions up to this size are compared completely.
 REACH = 12
+#: Links among which a task looks for those that connect nothing new.
+LINKS_PER_TASK = 500_000
 #: Rows of one region that a task holds at a time.
 MOST_HELD = 200_000
 _MIX = np.random.default_rng(20).integers(1, 2**63, (SHINGLE + 2, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -291,13 +293,35 @@ def rare_pairs(crowded: DataFrame, docs: DataFrame, found: DataFrame, threshold:
     )
 
 
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of a task without those between nodes that its earlier links already connect."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[above]
+        return node
+
+    for batch in batches:
+        keep = []
+        for k, (u, v) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+            if (a := root(u)) != (b := root(v)):
+                parent[max(a, b)] = min(a, b)
+                keep.append(k)
+        yield batch.take(pa.array(keep, pa.int64()))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and the smallest node it is connected with, for every node of ``links`` (a, b).
 
+    Large groups have many more links than nodes. Tasks first drop those that connect nothing new, which
+    changes no component.
     Each round ties all neighbours of a node to the smallest of them, first the larger ones and then
     the smaller ones, which at least halves the distances, until the links no longer change.
     """
-    links = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
+    links = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "all-links")
+    tasks = links.count() // LINKS_PER_TASK + 1
+    links = written(links.coalesce(tasks).mapInArrow(_forest, "u bigint, v bigint"), "links")
     before = None
     while True:
         both = links.union(links.select("v", "u"))
