@@ -3,12 +3,18 @@ local clustering coefficients, connected components, frequent itemsets and assoc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwise.operators.recommend import pairs_within_groups
 from sparkwise.session import cut_lineage
 
+#: Neighbours that one pass over bitmaps compares.
+BIT_PLACES = 4096
+
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct undirected edges as (a, b) with a < b; self-loops removed."""
@@ -35,25 +41,69 @@ def graph_summary(edges: DataFrame) -> DataFrame:
     )
 
 
-def triangles_per_node(edges: DataFrame) -> DataFrame:
-    """(node, triangles) for every node on an edge.
-
-    Edges are oriented from the lower-(degree, id) end to the higher one. Each triangle is then
-    found exactly once, from its lowest vertex, by pairing that vertex's out-neighbours and checking
-    the closing edge. Out-degrees are at most sqrt(2m), and the pairing is chunked, so no task pairs
-    an unbounded neighbour list.
+def _bits(nodes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes, and for each of them one bit for every place it has."""
+    rows, at = np.unique(nodes, return_inverse=True)
+    words = np.zeros(len(rows) * BIT_PLACES // 64, np.uint64)
+    np.add.at(words, at * (BIT_PLACES // 64) + (places >> 6), np.uint64(1) << (places & 63).astype(np.uint64))
+    return rows, words.reshape(len(rows), -1)
+
+
+def _common(pairs: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For every pair (x, y) the number of z with (x, z) in ``left`` and (y, z) in ``right``."""
+    found = np.zeros(len(pairs), np.int64)
+    between = np.intersect1d(left[:, 1], right[:, 1])
+    left, right = (side[np.argsort(side[:, 1])] for side in (left, right))
+    for start in range(0, len(between), BIT_PLACES):
+        span = between[start : start + BIT_PLACES]
+        tables = []
+        for side in (left, right):
+            part = side[np.searchsorted(side[:, 1], span[0]) : np.searchsorted(side[:, 1], span[-1], "right")]
+            place = np.searchsorted(span, part[:, 1])
+            known = span[place] == part[:, 1]
+            tables.append(_bits(part[known, 0], place[known]))
+        at = [np.minimum(np.searchsorted(rows, pairs[:, k]), len(rows) - 1) for k, (rows, _) in enumerate(tables)]
+        both = np.flatnonzero((tables[0][0][at[0]] == pairs[:, 0]) & (tables[1][0][at[1]] == pairs[:, 1]))
+        for some in np.array_split(both, len(both) // 20_000 + 1):
+            shared = tables[0][1][at[0][some]] & tables[1][1][at[1][some]]
+            found[some] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
+    return found
+
+
+def _triangles_of_cell(edges: pd.DataFrame) -> pd.DataFrame:
+    """(node, triangles) of triangles a < b < c whose sides ab, bc and ac are the edges of side 0, 1 and 2."""
+    ends, side = edges[["a", "b"]].to_numpy(), edges["side"].to_numpy()
+    ab, bc, ac = (ends[side == k] for k in range(3))
+    if not (len(ab) and len(bc) and len(ac)):
+        return pd.DataFrame({"node": [], "triangles": []})
+    over_ac, over_ab = _common(ac, ab, bc[:, ::-1]), _common(ab, ac, bc)
+    nodes = np.concatenate([ac[:, 0], ac[:, 1], ab[:, 1]])
+    counts = pd.Series(np.concatenate([over_ac, over_ac, over_ab])).groupby(nodes).sum()
+    return pd.DataFrame({"node": counts.index, "triangles": counts.to_numpy()})
+
+
+def triangles_per_node(edges: DataFrame, cell_edges: int = 2_000_000) -> DataFrame:
+    """(node, degree, triangles) for every node on an edge (distinct edges a < b between whole numbers).
+
+    Nodes are dealt to groups, and every three groups in order form a cell. A triangle a < b < c belongs to the
+    cell of its nodes' groups, which gets the edges that can be its sides: about ``cell_edges`` for each
+    side. Cells count common neighbours on bitmaps, so paths of two edges, which can outnumber the
+    edges a thousand times, never become rows.
     """
-    d = degrees(edges)
-    e = edges.join(d.select(F.col("node").alias("a"), F.col("degree").alias("da")), "a").join(
-        d.select(F.col("node").alias("b"), F.col("degree").alias("db")), "b")
-    a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    oriented = e.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-                        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
-    wedges = pairs_within_groups(oriented, "u", "v")
-    closed = wedges.join(edges, ["a", "b"], "inner")
-    tri = closed.select(F.explode(F.array("u", "a", "b")).alias("node")).groupBy("node").agg(
-        F.count(F.lit(1)).alias("triangles"))
-    return d.join(tri, "node", "left").select("node", "degree", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+    edges = cut_lineage(edges.select(F.col("a").cast("bigint").alias("a"), F.col("b").cast("bigint").alias("b")))
+    groups = max(1, math.ceil(math.sqrt(edges.count() / cell_edges)))
+    first, second = (F.pmod(F.xxhash64(c), F.lit(groups)).cast("int") for c in ("a", "b"))
+    sides = [lambda g: (first, second, g), lambda g: (g, first, second), lambda g: (first, g, second)]
+
+    def cells(k: int) -> Column:
+        """The cells in which an edge can be side ``k``: the third node may lie in any group."""
+        number = lambda i, j, l: (i * groups + j) * groups + l
+        return F.transform(F.sequence(F.lit(0), F.lit(groups - 1)), lambda g: F.struct(F.lit(k).alias("side"), number(*sides[k](g)).alias("cell")))
+
+    dealt = edges.select("a", "b", F.explode(F.concat(*map(cells, range(3)))).alias("_s")).select("a", "b", "_s.side", "_s.cell")
+    found = dealt.groupBy("cell").applyInPandas(_triangles_of_cell, "node bigint, triangles bigint")
+    tri = found.groupBy("node").agg(F.sum("triangles").alias("triangles"))
+    return degrees(edges).join(tri, "node", "left").select("node", "degree", F.coalesce("triangles", F.lit(0)).alias("triangles"))
 
 
 def clustering_coefficients(edges: DataFrame) -> DataFrame:
@@ -61,7 +111,7 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
     t = triangles_per_node(edges)
     coef = F.when(F.col("degree") < 2, F.lit(0.0)).otherwise(
         2.0 * F.col("triangles") / (F.col("degree") * (F.col("degree") - 1)))
-    c = t.withColumn("coefficient", coef)
+    c = cut_lineage(t.withColumn("coefficient", coef))
     avg = c.agg(F.avg("coefficient")).first()[0]
     return c.select(F.col("node").cast("bigint"), F.col("degree").cast("bigint"), F.col("triangles").cast("bigint"),
                     "coefficient", F.lit(avg).cast("double").alias("average"))

@@ -95,6 +95,21 @@ def test_graph_examples(spark):
     assert comp == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5}
 
 
+def test_triangles_in_many_cells_match_brute_force(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(graph, "BIT_PLACES", 64)
+    dense = np.triu(np.random.default_rng(4).random((150, 150)) < 0.3, 1)
+    edges = spark.createDataFrame([(int(a) * 10**10, int(b) * 10**10) for a, b in np.argwhere(dense)], "a long, b long")
+    full = (dense | dense.T).astype(int)
+    want = {i * 10**10: t // 2 for i, t in enumerate(np.diag(full @ full @ full).tolist())}
+    for cell_edges in (2_000_000, 400):
+        counted = graph.triangles_per_node(edges, cell_edges)
+        assert {r["node"]: r["triangles"] for r in counted.collect()} == want
+        # No join or explosion makes a row for every path of two edges.
+        assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString().split("FlatMapGroupsInPandas")[1]
+
+
 def test_association_rules_brute_force(spark):
     # Made-up baskets; supports and rules are checked by enumeration.
     baskets = [[1, 2, 3], [1, 2], [2, 3], [1, 2, 3], [3]]
