@@ -198,18 +198,15 @@ def pairs_within_groups(
     return left.join(right, [group, "_ca", "_cb"]).where(F.col("a") < F.col("b")).select(group, "a", "b")
 
 
-def rating_cooccurrence(ratings: DataFrame, like_threshold: float = 3.5) -> DataFrame:
-    """(content_a, content_b, users): users who like both items, a < b.
+def liked_items(ratings: DataFrame, like_threshold: float = 3.5) -> DataFrame:
+    """(user_id, content_id) of the items that a user likes: their mean rating is at least ``like_threshold``."""
+    means = ratings.groupBy("user_id", "content_id").agg(F.avg("rating").alias("_mean"))
+    return means.where(F.col("_mean") >= like_threshold).select("user_id", "content_id")
 
-    A user likes an item when the mean of their ratings of it is at least ``like_threshold``.
-    """
-    liked = (
-        ratings.groupBy("user_id", "content_id")
-        .agg(F.avg("rating").alias("_mean"))
-        .where(F.col("_mean") >= like_threshold)
-        .select("user_id", "content_id")
-    )
-    pairs = pairs_within_groups(liked, "user_id", "content_id")
+
+def rating_cooccurrence(ratings: DataFrame, like_threshold: float = 3.5) -> DataFrame:
+    """(content_a, content_b, users): users who like both items, a < b."""
+    pairs = pairs_within_groups(liked_items(ratings, like_threshold), "user_id", "content_id")
     return pairs.groupBy(F.col("a").alias("content_a"), F.col("b").alias("content_b")).agg(
         F.count(F.lit(1)).alias("users")
     )

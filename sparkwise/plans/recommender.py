@@ -193,12 +193,14 @@ def cold_start_picks(spark: SparkSession, folder: str) -> DataFrame:
     return rec.cold_start(content_engagement_labels(spark, folder), k=10, seed=42)
 
 
+def ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The interactions that rate an item."""
+    return interactions(spark, folder).where((F.col("interaction_type") == "rate") & F.col("rating").isNotNull())
+
+
 def rating_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Users who rated both items of a pair highly (mean rating >= 3.5), for every item pair."""
-    ratings = interactions(spark, folder).where(
-        (F.col("interaction_type") == "rate") & F.col("rating").isNotNull()
-    )
-    return rec.rating_cooccurrence(ratings)
+    return rec.rating_cooccurrence(ratings(spark, folder))
 
 
 RATING_COOCCURRENCE_SQL = """

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwise.functions.distributions import chi2_upper, f_upper, kolmogorov_q, t_two_sided
-from sparkwise.operators import changes, evaluate, graph, prepare, profile, stats, text, vectors, windows
+from sparkwise.operators import changes, evaluate, factors, graph, prepare, profile, stats, text, vectors, windows
 from sparkwise.operators import ngram as ng
 from sparkwise.plans import models
 
@@ -110,6 +110,17 @@ def test_triangles_in_many_cells_match_brute_force(spark, monkeypatch):
         assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString().split("FlatMapGroupsInPandas")[1]
 
 
+def test_item_vectors_multiply_to_the_co_occurrence_counts(spark):
+    import numpy as np
+
+    inside = np.random.default_rng(2).random((30, 7)) < 0.4
+    inside[0] = True
+    members = spark.createDataFrame([(int(g), int(i)) for g, i in np.argwhere(inside)] + [(None, 3), (4, None)], "g long, i long")
+    got = {r["i"]: r["vector"] for r in factors.co_occurrence_vectors(members, "g", "i", 10, 6).collect()}
+    vectors = np.array([got[i] for i in range(7)])
+    assert vectors.shape == (7, 10) and np.allclose(vectors @ vectors.T, inside.T.astype(int) @ inside, atol=1e-6)
+
+
 def test_association_rules_brute_force(spark):
     # Made-up baskets; supports and rules are checked by enumeration.
     baskets = [[1, 2, 3], [1, 2], [2, 3], [1, 2, 3], [3]]
