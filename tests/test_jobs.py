@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,25 @@ def test_rows_without_a_label_are_queries_with_recall_0(spark):
     assert row["queries"] == 3 and row["recall_at_10"] == pytest.approx(2 / 3)
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "cosine"])
+def test_neighbours_in_several_tiles_equal_brute_force(spark, metric):
+    # Made-up vectors with many equal ones, so that ties cross the tiles.
+    rng = np.random.default_rng(8)
+    rows = rng.normal(0, 1, (300, 5)).astype(np.float32)
+    rows[40:90], rows[7] = rows[3], 0
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id bigint, v array<float>")
+    got = vectors.nearest_neighbours(df, "id", "v", 6, metric, tile_rows=70).orderBy("query_id", "rank").collect()
+    wide = rows.astype(float)
+    if metric == "euclidean":
+        far = np.sqrt(((wide[:, None] - wide) ** 2).sum(2))
+    else:
+        sizes = np.linalg.norm(wide, axis=1)
+        far = -(wide @ wide.T) / np.maximum(np.outer(sizes, sizes), 1e-300)
+    far = np.round(far, 10)
+    np.fill_diagonal(far, np.inf)
+    assert [r["hit_id"] for r in got] == np.argsort(far, axis=1, kind="stable")[:, :6].ravel().tolist()
+
+
 @pytest.fixture(params=["sf0.01", "odd"])
 def folder(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
