@@ -2,9 +2,8 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. A bidirectional LSTM
 with CRF transitions, trained in NumPy on labelled spans, tags characters and adds spans of its own:
-forms the patterns miss and secrets such as keys, tokens and passwords. It reads overlapping windows
-of the text. Every labelled kind holds a digit or an ``@``, so windows without one are known to be
-free of them and need no network. Where windows overlap, each character takes its tag from the window
+forms the patterns miss and secrets such as keys, tokens and passwords. It reads the whole text in
+overlapping windows. Where windows overlap, each character takes its tag from the window
 in which it stands furthest from an edge; spans are then read from the tags of the whole text. Spans
 that touch a pattern's span are dropped, so pattern spans always stay as they are.
 
@@ -81,7 +80,7 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-WINDOW, STEP = 64, 32
+WINDOW, STEP = 128, 104
 #: Classes of characters: digits share one, as do lower-case letters, capitals and other letters.
 _PUNCTUATION = " \n\t.,:;!?@+-_=()[]{}<>/\\\"'#%&*|~$^`"
 CLASSES = len(_PUNCTUATION) + 7
@@ -101,13 +100,8 @@ def _classes(text: str) -> np.ndarray:
 
 
 def window_starts(text: str) -> list[int]:
-    """Starts of the windows that hold a digit or ``@``: every such character lies in two of them."""
-    cells, at = set(), _HIDDEN.search(text)
-    while at:
-        cell = at.start() // STEP
-        cells |= {cell, max(cell - 1, 0)}
-        at = _HIDDEN.search(text, (cell + 1) * STEP)
-    return [c * STEP for c in sorted(cells)]
+    """Starts of the windows, which together cover every character of the text."""
+    return list(range(0, max(len(text) - WINDOW + STEP, 1), STEP)) if text else []
 
 
 def _cut(classes: np.ndarray, starts: list[int]) -> np.ndarray:
@@ -161,9 +155,44 @@ class Tagger:
         scores = np.stack([a[4] @ w["ahead_out"] + b[4] @ w["back_out"] for a, b in zip(ahead, back[::-1])]) + w["bias"]
         return scores, ahead, back
 
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        """The scores of ``emissions`` (place, tag, window) without the states that only training needs."""
+        scores = np.tile(self.weights["bias"][:, None], (x.shape[1], 1, len(x)))
+        places = np.ascontiguousarray(x.T)
+        for side, steps in (("ahead", range(x.shape[1])), ("back", reversed(range(x.shape[1])))):
+            table, up, out = (np.ascontiguousarray(self.weights[f"{side}_{part}"].T) for part in ("in", "up", "out"))
+            n = up.shape[1]
+            # sigmoid(z) = (tanh(z / 2) + 1) / 2, so one tanh serves the gates and the new values.
+            half = np.repeat(np.float32([0.5, 1]), [3 * n, n])[:, None]
+            table, up = table * half, up * half
+            h = c = np.zeros((n, len(x)), np.float32)
+            for t in steps:
+                z = up @ h
+                z += table.take(places[t], axis=1)
+                np.tanh(z, out=z)
+                z[: 3 * n] += 1
+                c = z[n : 2 * n] * c
+                c += z[:n] * z[3 * n :]
+                c *= 0.5
+                h = np.tanh(c)
+                h *= z[2 * n : 3 * n]
+                h *= 0.5
+                scores[t] += out @ h
+        return scores
+
     def tag(self, x: np.ndarray) -> np.ndarray:
         """Best tag sequence of each window (Viterbi)."""
-        scores, move = self.emissions(x)[0], self.weights["move"]
+        scores, move = self.scores(x), self.weights["move"]
+        # A tag other than 0 changes two moves. If it costs more at every place than these can gain, all tags are 0.
+        lead = scores[:, 0] - scores[:, 1:].max(axis=1)
+        held = np.flatnonzero(lead.min(axis=0) <= 2 * (move.max() - move[0, 0]))
+        tags = np.zeros(x.shape, np.int64)
+        if len(held):
+            tags[held] = self._best_path(scores[:, :, held].transpose(0, 2, 1))
+        return tags
+
+    def _best_path(self, scores: np.ndarray) -> np.ndarray:
+        move = self.weights["move"]
         best, back = scores[0], []
         for step in scores[1:]:
             paths = best[:, :, None] + move
@@ -171,7 +200,7 @@ class Tagger:
             best = np.take_along_axis(paths, back[-1][:, None], 1)[:, 0] + step
         tags = [best.argmax(1)]
         for pointer in reversed(back):
-            tags.append(pointer[np.arange(len(x)), tags[-1]])
+            tags.append(pointer[np.arange(len(pointer)), tags[-1]])
         return np.stack(tags[::-1], 1)
 
     def gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
@@ -217,7 +246,7 @@ class Tagger:
 
 
 def train_tagger(
-    texts: list[tuple[str, list[Span]]], hidden: int = 16, epochs: int = 10, batch: int = 64, rate: float = 0.02, seed: int = 7
+    texts: list[tuple[str, list[Span]]], hidden: int = 16, epochs: int = 10, batch: int = 24, rate: float = 0.02, seed: int = 7
 ) -> Tagger | None:
     """Fit a tagger to texts with labelled spans (Adam); None if there are no spans."""
     rows, tags = [], []
@@ -252,14 +281,17 @@ def train_tagger(
 
 
 def tagged_spans(texts: list[str], model: Tagger | None, least: int = 6) -> list[list[Span]]:
-    """Spans that the tagger finds in each text: ``least`` characters at least, with a digit or ``@``."""
+    """Spans of ``least`` characters at least that the tagger finds in each text.
+
+    All kinds but secrets hold a digit or ``@``.
+    """
     out: list[list[Span]] = [[] for _ in texts]
     starts = [window_starts(t) for t in texts]
     held = [k for k, s in enumerate(starts) if s]
     if model is None or not held:
         return out
     x = np.concatenate([_cut(_classes(texts[k]), starts[k]) for k in held])
-    tags = np.concatenate([model.tag(x[a : a + 4096]) for a in range(0, len(x), 4096)])
+    tags = np.concatenate([model.tag(x[a : a + 4096]) for a in range(0, len(x), 1024)])
     depth, at = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]), 0
     for k in held:
         own = np.array(starts[k])
@@ -268,6 +300,8 @@ def tagged_spans(texts: list[str], model: Tagger | None, least: int = 6) -> list
         places = (own[:, None] + np.arange(WINDOW)).ravel()
         flat = tags[at : at + len(own)].ravel()
         at += len(own)
+        if not flat.any():
+            continue
         order = np.lexsort((-np.tile(depth, len(own)), places))
         places, flat = places[order], flat[order]
         first = np.concatenate([[True], places[1:] != places[:-1]]) & (places < size) & (flat > 0)
@@ -279,7 +313,7 @@ def tagged_spans(texts: list[str], model: Tagger | None, least: int = 6) -> list
         edges = np.append(np.flatnonzero(begins), len(places))
         for a, b in zip(edges[:-1], edges[1:]):
             start, end = int(places[a]), int(places[b - 1]) + 1
-            if end - start >= least and _HIDDEN.search(texts[k], start, end):
+            if end - start >= least and (TAGGED[kind[a]] == "secret" or _HIDDEN.search(texts[k], start, end)):
                 out[k].append((TAGGED[kind[a]], start, end))
     return out
 
@@ -297,15 +331,25 @@ def labelled_spans(text: str) -> list[Span]:
 def fit_tagger(docs: DataFrame, max_parts: int = 1_200) -> Tagger | None:
     """A tagger trained on labelled passages of ``docs`` (column ``text``).
 
-    It learns from at most ``max_parts`` passages around digits and ``@``, a fixed sample by hash.
+    It learns from at most ``max_parts`` passages with a digit, an ``@`` or a known secret and a third as many
+    others, both fixed samples by hash.
     """
 
-    def surroundings(batch: pa.RecordBatch) -> dict:
-        texts = batch.column(0).to_pylist()
-        return {"part": [t[max(s - WINDOW, 0) : s + 2 * WINDOW] for t in texts if t for s in window_starts(t)[:8:2]]}
-
-    parts = per_batch(docs.select(F.col("text").cast("string")), "part string", surroundings)
-    sample = bounded_sample(parts, F.col("part"), max_parts).collect()
+    def passages(batch: pa.RecordBatch) -> dict:
+        parts, marked = [], []
+        for text in batch.column(0).to_pylist():
+            found = {True: [], False: []}
+            for start in window_starts(text or ""):
+                part = text[start : start + WINDOW]
+                found[bool(_HIDDEN.search(part) or _SECRET.search(part))].append(part)
+            for mark, some in found.items():
+                parts += some[:4]
+                marked += [mark] * len(some[:4])
+        return {"part": parts, "marked": marked}
+
+    parts = per_batch(docs.select(F.col("text").cast("string")), "part string, marked boolean", passages)
+    samples = [bounded_sample(parts.where(F.col("marked") == mark), F.col("part"), rows) for mark, rows in ((True, max_parts), (False, max_parts // 3))]
+    sample = samples[0].unionByName(samples[1]).collect()
     return train_tagger([(r["part"], labelled_spans(r["part"])) for r in sample])
 
 

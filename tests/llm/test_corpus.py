@@ -262,6 +262,20 @@ def test_patterns_and_tagger():
     assert personal_data.pattern_spans("1" * 20000) == []
 
 
+def test_secrets_far_from_any_digit_are_found():
+    # Made-up passwords of letters only, deep in texts without a digit.
+    rng = random.Random(6)
+    secret = lambda: "".join(rng.choices("abcdefXYZQRS", k=20))
+    rows = [f"{prose(rng, rng.randint(4, 60))} password={secret()} {prose(rng, rng.randint(4, 60))}" for _ in range(240)]
+    rows = ["".join(c for c in t if not c.isdigit() and c != "@") for t in rows]
+    model = personal_data.train_tagger([(t, personal_data.labelled_spans(t)) for t in rows[:200]])
+    right = sum(spans == personal_data.labelled_spans(t) != [] for t, spans in zip(rows[200:], personal_data.tagged_spans(rows[200:], model)))
+    assert right >= 34
+    for text in (*rows[:20], "x", "y" * 128, "z" * 129):
+        covered = {p for s in personal_data.window_starts(text) for p in range(s, s + personal_data.WINDOW)}
+        assert covered >= set(range(len(text)))
+
+
 def test_repeated_passages_equal_brute_force(docs, nothing, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
