@@ -105,7 +105,8 @@ def sample_sequences(model: DataFrame, samples: int, cap: int, seed: int, spark)
     Every context's tokens get cumulative count ranges. A sample draws an integer r in
     [0, total) and takes the token whose range holds r. To keep that lookup an equi-join, the ranges
     are cut into blocks of width total / tokens of the context, so each block overlaps about two
-    tokens however skewed the context is. One join per step; lineage is cut between steps.
+    tokens however skewed the context is. Each step sends the samples' contexts to the model, which is
+    never shuffled again; lineage is cut between steps.
     """
     m = model.select(F.element_at("context", 1).alias("a"), F.element_at("context", 2).alias("b"), "token", "count")
     w = Window.partitionBy("a", "b").orderBy("token").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -119,7 +120,6 @@ def sample_sequences(model: DataFrame, samples: int, cap: int, seed: int, spark)
         F.explode(F.sequence(F.floor(F.col("lo") / F.col("width")), F.floor((F.col("hi") - 1) / F.col("width")))).alias("block"),
     )
     blocks = cut_lineage(blocks)
-    totals = blocks.select("a", "b", "total", "width").distinct()
     state = spark.range(samples).select(
         F.col("id").cast("int").alias("sample_id"), F.lit(START).alias("a"), F.lit(START).alias("b"),
         F.array().cast("array<string>").alias("tokens"), F.lit(None).cast("string").alias("stop"),
@@ -131,10 +131,13 @@ def sample_sequences(model: DataFrame, samples: int, cap: int, seed: int, spark)
         if step == cap:
             state = done.unionByName(active.withColumn("stop", F.lit("cap")))
             break
+        # At most one context for each sample.
+        near = blocks.join(F.broadcast(active.select("a", "b").distinct()), ["a", "b"], "left_semi")
+        totals = near.select("a", "b", "total", "width").distinct()
         j = active.join(totals, ["a", "b"], "left")
         r = F.floor(uniform(seed, "sample_id", stream=step) * F.col("total")).cast("long")
         j = j.withColumn("_r", r).withColumn("block", F.floor(F.col("_r") / F.col("width")))
-        picked = j.join(blocks.select("a", "b", "block", "token", "lo", "hi"), ["a", "b", "block"], "left").where(
+        picked = j.join(near.select("a", "b", "block", "token", "lo", "hi"), ["a", "b", "block"], "left").where(
             F.col("token").isNull() | ((F.col("lo") <= F.col("_r")) & (F.col("_r") < F.col("hi")))
         )
         nxt = picked.select(
