@@ -29,6 +29,13 @@ def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T, 0))
 
 
+def _few(batches: Iterator[pd.DataFrame], rows: int = 100) -> Iterator[pd.DataFrame]:
+    """The batches in small parts: a query can visit every cell, and each visit repeats its vector."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def _centroids(sample: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
     centres = sample[:cells]
     for _ in range(rounds):
@@ -62,7 +69,7 @@ def nearest_by_angle(queries: DataFrame, stored: DataFrame, key: str, vector: st
     blocks = -(-queries.count() // QUERIES_PER_TASK) or 1
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _few(batches, 1_000):
             apart = _apart(np.stack(batch["vector"]), centres)
             yield batch.assign(cell=apart.argmin(axis=1), away=apart.min(axis=1))
 
@@ -74,7 +81,7 @@ def nearest_by_angle(queries: DataFrame, stored: DataFrame, key: str, vector: st
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Without a limit, the closest cells that hold ``k`` vectors; with one, the others that may hold nearer ones."""
-        for batch in batches:
+        for batch in _few(batches):
             apart = _apart(np.stack(batch["vector"]), centres[numbers])
             order = np.argsort(apart, axis=1)
             before = np.cumsum(sizes[order], axis=1) - sizes[order]

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,13 @@ def test_nearest_equal_brute_force(spark, monkeypatch, per_task):
     assert [(r["query_id"], r["rank"], r["hit_id"]) for r in got] == [x for rows in want for x in rows]
 
 
+def test_queries_are_placed_a_few_at_a_time():
+    batches = [pd.DataFrame({"id": range(n)}) for n in (250, 0, 7)]
+    parts = list(retrieval._few(iter(batches)))
+    assert [len(p) for p in parts] == [100, 100, 50, 7]
+    assert pd.concat(parts)["id"].tolist() == [*range(250), *range(7)]
+
+
 @pytest.mark.parametrize("table", ["sf0.01", "odd"])
 def test_questions_get_a_prompt_and_an_answer(spark, table):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], table)
