@@ -18,12 +18,15 @@ from sparkwise.session import scratch_path
 CHANGE_FIELDS = ["title", "description", "is_public"]
 
 
-def _stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over a table: a folder of Parquet files, or one file (streamed from its folder)."""
+def _stream(spark: SparkSession, path: str, batch_bytes: int = 1_000_000_000) -> DataFrame:
+    """A file stream over a table: a folder of Parquet files, or one file (streamed from its folder).
+
+    A micro-batch takes files of ``batch_bytes`` together: each has a fixed cost for every state partition.
+    """
     import os
 
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if path.endswith(".parquet") and os.path.isfile(path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkwise.operators import recommend, steps, text, vectors
 from sparkwise.plans import embeddings, feeds, genotype, models, quality, web
+from sparkwise.streaming import jobs
 
 
 def keep_known(df, column, known):
@@ -51,6 +52,14 @@ def test_rows_without_a_label_are_queries_with_recall_0(spark):
     assert row["queries"] == 3 and row["recall_at_10"] == pytest.approx(2 / 3)
 
 
+def test_small_event_files_share_a_micro_batch(spark, tmp_path):
+    rows = [(i % 50, "t", " A" if i % 2 else "a", i % 5 == 0) for i in range(60)]
+    spark.createDataFrame(rows, "event_id bigint, test_name string, variant string, success boolean").repartition(6).write.parquet(f"{tmp_path}/ab_events.parquet")
+    counted = jobs.ab_test_stream(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [(r["variant"], r["impressions"], r["successes"]) for r in counted] == [("a", 50, 10)]
+    assert [f for f in os.listdir(f"{tmp_path}/out/checkpoint/offsets") if f.isdigit()] == ["0"]
+
+
 @pytest.mark.parametrize("metric", ["euclidean", "cosine"])
 def test_neighbours_in_several_tiles_equal_brute_force(spark, metric):
     # Made-up vectors with many equal ones, so that ties cross the tiles.
