@@ -38,6 +38,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Forms in which keys and passwords stand in labelled texts.
 _SECRET = re.compile(r"AKIA[A-Z0-9]{16}|(?<=password=)[^\s\"']{8,64}|(?<=token = \")[^\s\"]{16,64}")
+#: Each of those forms holds one of these.
+_SIGNS = ("AKIA", "password=", 'token = "')
 
 
 def _luhn(digits: str) -> bool:
@@ -81,6 +83,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 WINDOW, STEP = 128, 104
+#: Windows tagged together: their states fit a core's cache, and each product is too small to be worth more threads.
+AT_ONCE = 512
 #: Classes of characters: digits share one, as do lower-case letters, capitals and other letters.
 _PUNCTUATION = " \n\t.,:;!?@+-_=()[]{}<>/\\\"'#%&*|~$^`"
 CLASSES = len(_PUNCTUATION) + 7
@@ -160,32 +164,40 @@ class Tagger:
         scores = np.tile(self.weights["bias"][:, None], (x.shape[1], 1, len(x)))
         places = np.ascontiguousarray(x.T)
         for side, steps in (("ahead", range(x.shape[1])), ("back", reversed(range(x.shape[1])))):
-            table, up, out = (np.ascontiguousarray(self.weights[f"{side}_{part}"].T) for part in ("in", "up", "out"))
-            n = up.shape[1]
-            # sigmoid(z) = (tanh(z / 2) + 1) / 2, so one tanh serves the gates and the new values.
-            half = np.repeat(np.float32([0.5, 1]), [3 * n, n])[:, None]
-            table, up = table * half, up * half
-            h = c = np.zeros((n, len(x)), np.float32)
+            table, up, out = (self.weights[f"{side}_{part}"] for part in ("in", "up", "out"))
+            n = len(up)
+            # sigmoid(z) = (tanh(z / 2) + 1) / 2, so one tanh serves the gates and the new values. Each gate has
+            # a block of its own, and h is twice the output, which the weights behind it make up for.
+            half = np.float32([0.5, 0.5, 0.5, 1])[:, None, None]
+            table, up = (np.ascontiguousarray(w.reshape(-1, 4, n).swapaxes(0, 1)) * half for w in (table, up))
+            up, out = up / 2, np.ascontiguousarray(out.T) / 2
+            h = c = np.zeros((len(x), n), np.float32)
+            z, seen = np.empty((2, 4, len(x), n), np.float32)
             for t in steps:
-                z = up @ h
-                z += table.take(places[t], axis=1)
+                np.matmul(h, up, out=z)
+                z += table.take(places[t], axis=1, out=seen, mode="clip")
                 np.tanh(z, out=z)
-                z[: 3 * n] += 1
-                c = z[n : 2 * n] * c
-                c += z[:n] * z[3 * n :]
+                z[:3] += 1
+                c = z[1] * c
+                z[0] *= z[3]
+                c += z[0]
                 c *= 0.5
                 h = np.tanh(c)
-                h *= z[2 * n : 3 * n]
-                h *= 0.5
-                scores[t] += out @ h
+                h *= z[2]
+                scores[t] += out @ h.T
         return scores
 
     def tag(self, x: np.ndarray) -> np.ndarray:
         """Best tag sequence of each window (Viterbi)."""
         scores, move = self.scores(x), self.weights["move"]
-        # A tag other than 0 changes two moves. If it costs more at every place than these can gain, all tags are 0.
-        lead = scores[:, 0] - scores[:, 1:].max(axis=1)
-        held = np.flatnonzero(lead.min(axis=0) <= 2 * (move.max() - move[0, 0]))
+        # In most windows nothing is tagged. That is the best path if no other has a higher score, which needs no pointers.
+        best, nothing = scores[0], scores[0, 0]
+        paths = np.empty((TAGS, TAGS, len(x)), np.float32)
+        for step in scores[1:]:
+            np.add(best[:, None], move[:, :, None], out=paths)
+            best = paths.max(axis=0) + step
+            nothing = nothing + move[0, 0] + step[0]
+        held = np.flatnonzero(best.max(axis=0) > nothing)
         tags = np.zeros(x.shape, np.int64)
         if len(held):
             tags[held] = self._best_path(scores[:, :, held].transpose(0, 2, 1))
@@ -291,7 +303,7 @@ def tagged_spans(texts: list[str], model: Tagger | None, least: int = 6) -> list
     if model is None or not held:
         return out
     x = np.concatenate([_cut(_classes(texts[k]), starts[k]) for k in held])
-    tags = np.concatenate([model.tag(x[a : a + 4096]) for a in range(0, len(x), 1024)])
+    tags = np.concatenate([model.tag(x[a : a + AT_ONCE]) for a in range(0, len(x), AT_ONCE)])
     depth, at = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]), 0
     for k in held:
         own = np.array(starts[k])
@@ -339,12 +351,17 @@ def fit_tagger(docs: DataFrame, max_parts: int = 1_200) -> Tagger | None:
         parts, marked = [], []
         for text in batch.column(0).to_pylist():
             found = {True: [], False: []}
+            secret = any(sign in (text or "") for sign in _SIGNS)
             for start in window_starts(text or ""):
                 part = text[start : start + WINDOW]
-                found[bool(_HIDDEN.search(part) or _SECRET.search(part))].append(part)
+                some = found[bool(_HIDDEN.search(part) or secret and _SECRET.search(part))]
+                if len(some) < 4:
+                    some.append(part)
+                elif all(len(f) == 4 for f in found.values()):
+                    break
             for mark, some in found.items():
-                parts += some[:4]
-                marked += [mark] * len(some[:4])
+                parts += some
+                marked += [mark] * len(some)
         return {"part": parts, "marked": marked}
 
     parts = per_batch(docs.select(F.col("text").cast("string")), "part string, marked boolean", passages)

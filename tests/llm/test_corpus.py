@@ -276,6 +276,18 @@ def test_secrets_far_from_any_digit_are_found():
         assert covered >= set(range(len(text)))
 
 
+def test_spans_do_not_depend_on_the_texts_tagged_together():
+    # Made-up keys in long texts, which together have thousands of windows.
+    rng = random.Random(8)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=20))
+    rows = [f"{prose(rng, 4)} password={key()} {prose(rng, 12)}" for _ in range(200)]
+    model = personal_data.train_tagger([(t, personal_data.labelled_spans(t)) for t in rows[:150]], epochs=6)
+    texts = [" ".join(rng.choices(rows, k=rng.randint(1, 40))) for _ in range(300)]
+    assert sum(len(personal_data.window_starts(t)) for t in texts) > 5000
+    alone = [personal_data.tagged_spans([t], model)[0] for t in texts]
+    assert personal_data.tagged_spans(texts, model) == alone and sum(map(len, alone)) > 3000
+
+
 def test_repeated_passages_equal_brute_force(docs, nothing, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
