@@ -270,6 +270,15 @@ def test_tree_features_hold_no_label(spark):
         assert not {"label", "response", "obs_id", "w", *exclude} & set(names)
 
 
+def test_split_applications_are_not_joined_again_by_each_reader(spark):
+    rows = [(str(i), i % 3 % 2, i) for i in range(60)]
+    parts = models._stratified(spark.createDataFrame(rows, "obs_id string, response int, amount int"), 0.7)
+    assert [p.count() for p in parts] == [42, 18]
+    assert sorted(r["obs_id"] for p in parts for r in p.collect()) == sorted(r[0] for r in rows)
+    for part in parts:
+        assert "Join" not in part._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_merging_a_merged_catalogue_changes_nothing(spark):
     feed = spark.createDataFrame(
         [(1, 7, "upsert", 10, "new")], "update_id long, content_id long, op string, changed_at long, title string")
