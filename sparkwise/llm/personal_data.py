@@ -33,7 +33,7 @@ Span = tuple[str, int, int]
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A digit run that fails as the first part also fails from any later digit of it.
-_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Forms in which keys and passwords stand in labelled texts.
@@ -84,23 +84,28 @@ def pattern_spans(text: str) -> list[Span]:
 
 WINDOW, STEP = 128, 104
 #: Windows tagged together: their states fit a core's cache, and each product is too small to be worth more threads.
-AT_ONCE = 512
+AT_ONCE = 1024
+#: Columns for the scores of a place: the tags and padding.
+COLUMNS = 16
 #: Classes of characters: digits share one, as do lower-case letters, capitals and other letters.
 _PUNCTUATION = " \n\t.,:;!?@+-_=()[]{}<>/\\\"'#%&*|~$^`"
 CLASSES = len(_PUNCTUATION) + 7
-_CLASS = np.full(128, CLASSES - 1)
+_CLASS = np.full(128, CLASSES - 1, np.uint8)
 for _k, _c in enumerate(_PUNCTUATION):
     _CLASS[ord(_c)] = _k
 _CLASS[48:58] = len(_PUNCTUATION)
 _CLASS[65:91] = len(_PUNCTUATION) + 1
 _CLASS[97:103] = len(_PUNCTUATION) + 2  # a-f, which also spell numbers to base 16
 _CLASS[103:123] = len(_PUNCTUATION) + 3
+_CLASS_OF_BYTE = bytes(_CLASS) * 2
 _HIDDEN = re.compile("[0-9@]")
 
 
 def _classes(text: str) -> np.ndarray:
+    if text.isascii():
+        return np.frombuffer(text.encode().translate(_CLASS_OF_BYTE), np.uint8)
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    return np.where(codes < 128, _CLASS[np.minimum(codes, 127)], len(_PUNCTUATION) + 4)
+    return np.where(codes < 128, _CLASS[np.minimum(codes, 127)], np.uint8(len(_PUNCTUATION) + 4))
 
 
 def window_starts(text: str) -> list[int]:
@@ -110,8 +115,8 @@ def window_starts(text: str) -> list[int]:
 
 def _cut(classes: np.ndarray, starts: list[int]) -> np.ndarray:
     """Windows as rows; places behind the text's end have the class of padding."""
-    padded = np.concatenate([classes, np.full(WINDOW, CLASSES - 2)])
-    return padded[np.array(starts)[:, None] + np.arange(WINDOW)]
+    padded = np.concatenate([classes, np.full(WINDOW, CLASSES - 2, np.uint8)])
+    return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[starts]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -159,48 +164,77 @@ class Tagger:
         scores = np.stack([a[4] @ w["ahead_out"] + b[4] @ w["back_out"] for a, b in zip(ahead, back[::-1])]) + w["bias"]
         return scores, ahead, back
 
-    def scores(self, x: np.ndarray) -> np.ndarray:
-        """The scores of ``emissions`` (place, tag, window) without the states that only training needs."""
-        scores = np.tile(self.weights["bias"][:, None], (x.shape[1], 1, len(x)))
-        places = np.ascontiguousarray(x.T)
-        for side, steps in (("ahead", range(x.shape[1])), ("back", reversed(range(x.shape[1])))):
+    def scores(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scores of ``emissions`` (place, window, tag) without the states that only training needs.
+
+        Tags are padded to ``COLUMNS``. The second array (place, window) says by how much the best tag
+        scores higher than no tag.
+        """
+        m, n, places = len(x), len(self.weights["ahead_up"]), np.ascontiguousarray(x.T, np.intp)
+        padding = ((0, 0), (0, COLUMNS - TAGS))
+        scores, lead = np.empty((len(places), m, COLUMNS), np.float32), np.empty(places.shape, np.float32)
+        bias = np.tile(np.pad(self.weights["bias"][None], padding), (m, 1))
+        z, seen, own = np.empty((5, m, n), np.float32), np.empty((4, m, n), np.float32), np.empty((m, COLUMNS), np.float32)
+        gates, (take, keep, show, _, c) = z[:4], z
+        for side in ("ahead", "back"):
             table, up, out = (self.weights[f"{side}_{part}"] for part in ("in", "up", "out"))
-            n = len(up)
             # sigmoid(z) = (tanh(z / 2) + 1) / 2, so one tanh serves the gates and the new values. Each gate has
             # a block of its own, and h is twice the output, which the weights behind it make up for.
             half = np.float32([0.5, 0.5, 0.5, 1])[:, None, None]
             table, up = (np.ascontiguousarray(w.reshape(-1, 4, n).swapaxes(0, 1)) * half for w in (table, up))
-            up, out = up / 2, np.ascontiguousarray(out.T) / 2
-            h = c = np.zeros((len(x), n), np.float32)
-            z, seen = np.empty((2, 4, len(x), n), np.float32)
-            for t in steps:
-                np.matmul(h, up, out=z)
-                z += table.take(places[t], axis=1, out=seen, mode="clip")
-                np.tanh(z, out=z)
+            up, out = up / 2, np.pad(out, padding) / 2
+            h = np.zeros((m, n), np.float32)
+            c[:] = 0
+            for t in range(len(places)) if side == "ahead" else reversed(range(len(places))):
+                np.matmul(h, up, out=gates)
+                gates += table.take(places[t], axis=1, out=seen, mode="clip")
+                np.tanh(gates, out=gates)
                 z[:3] += 1
-                c = z[1] * c
-                z[0] *= z[3]
-                c += z[0]
+                z[:2] *= z[3:]  # the new values and the cell before
+                np.add(take, keep, out=c)
                 c *= 0.5
-                h = np.tanh(c)
-                h *= z[2]
-                scores[t] += out @ h.T
-        return scores
+                np.tanh(c, out=h)
+                h *= show
+                np.matmul(h, out, out=own)
+                if side == "ahead":
+                    np.add(own, bias, out=scores[t])
+                    continue
+                scores[t] += own
+                # The best of each 8 neighbouring columns; those from 1 and from 3 on make up all tags.
+                best = scores[t].ravel()
+                for shift in (4, 2, 1):
+                    best = np.maximum(best[:-shift], best[shift:])
+                np.maximum(best[1::COLUMNS], best[3::COLUMNS], out=lead[t])
+                lead[t] -= scores[t, :, 0]
+        return scores, lead
+
+    def _may_hold(self, lead: np.ndarray) -> np.ndarray:
+        """Windows in which some path could score higher than the one that tags nothing.
+
+        All tags are taken as one, with the best score of any at each place and the best of their moves.
+        No path scores higher than that, so windows left out here have nothing to tag.
+        """
+        move = self.weights["move"] - self.weights["move"][0, 0]
+        near = np.float32(0.01)  # far more than what rounding can add up to
+        enter, stay, leave = move[0, 1:].max(), move[1:, 1:].max(), move[1:, 0].max() + near
+        outside, inside = np.zeros(lead.shape[1], np.float32), lead[0]
+        for step in lead[1:]:
+            inside, outside = np.maximum(inside + stay, outside + enter) + step, np.maximum(outside, inside + leave)
+        return np.flatnonzero((outside > 0) | (inside > -near))
 
     def tag(self, x: np.ndarray) -> np.ndarray:
         """Best tag sequence of each window (Viterbi)."""
-        scores, move = self.scores(x), self.weights["move"]
-        # In most windows nothing is tagged. That is the best path if no other has a higher score, which needs no pointers.
-        best, nothing = scores[0], scores[0, 0]
-        paths = np.empty((TAGS, TAGS, len(x)), np.float32)
-        for step in scores[1:]:
-            np.add(best[:, None], move[:, :, None], out=paths)
-            best = paths.max(axis=0) + step
-            nothing = nothing + move[0, 0] + step[0]
-        held = np.flatnonzero(best.max(axis=0) > nothing)
-        tags = np.zeros(x.shape, np.int64)
-        if len(held):
-            tags[held] = self._best_path(scores[:, :, held].transpose(0, 2, 1))
+        tags, held, scores = np.zeros(x.shape, np.int8), [], []
+        for start in range(0, len(x), AT_ONCE):
+            some, lead = self.scores(x[start : start + AT_ONCE])
+            may = self._may_hold(lead)
+            held.append(start + may)
+            scores.append(some[:, may, :TAGS])
+            if sum(map(len, held)) >= AT_ONCE or start + AT_ONCE >= len(x):
+                rows = np.concatenate(held)
+                if len(rows):
+                    tags[rows] = self._best_path(np.concatenate(scores, 1))
+                held, scores = [], []
         return tags
 
     def _best_path(self, scores: np.ndarray) -> np.ndarray:
@@ -303,7 +337,7 @@ def tagged_spans(texts: list[str], model: Tagger | None, least: int = 6) -> list
     if model is None or not held:
         return out
     x = np.concatenate([_cut(_classes(texts[k]), starts[k]) for k in held])
-    tags = np.concatenate([model.tag(x[a : a + AT_ONCE]) for a in range(0, len(x), AT_ONCE)])
+    tags = model.tag(x)
     depth, at = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]), 0
     for k in held:
         own = np.array(starts[k])

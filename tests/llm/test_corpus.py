@@ -288,6 +288,20 @@ def test_spans_do_not_depend_on_the_texts_tagged_together():
     assert personal_data.tagged_spans(texts, model) == alone and sum(map(len, alone)) > 3000
 
 
+def test_only_windows_with_tags_need_the_best_path():
+    # Made-up passwords in a few of many texts.
+    rng = random.Random(10)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=20))
+    rows = [f"{prose(rng, 6)} password={key()} {prose(rng, 6)}" if k % 4 == 0 else prose(rng, 16) for k in range(400)]
+    model = personal_data.train_tagger([(t, personal_data.labelled_spans(t)) for t in rows])
+    x = np.concatenate([personal_data._cut(personal_data._classes(t), personal_data.window_starts(t)) for t in rows])
+    scores, lead = model.scores(x)
+    assert np.allclose(scores[:, :, : personal_data.TAGS], model.emissions(x)[0], atol=1e-3)
+    every = model._best_path(scores[:, :, : personal_data.TAGS])
+    assert (model.tag(x) == every).all() and every.any()
+    assert len(model._may_hold(lead)) < len(x) / 2
+
+
 def test_repeated_passages_equal_brute_force(docs, nothing, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
