@@ -79,6 +79,24 @@ def test_neighbours_in_several_tiles_equal_brute_force(spark, metric):
     assert [r["hit_id"] for r in got] == np.argsort(far, axis=1, kind="stable")[:, :6].ravel().tolist()
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "cosine"])
+def test_few_pairs_are_compared_in_double_precision(metric):
+    # Made-up vectors far from the origin, where single precision tells near ones apart least well.
+    rng = np.random.default_rng(9)
+    rows = rng.normal(50, 1, (2000, 8))
+    chosen = {(start + r, c) for start, row, column in vectors._close(metric, 3, rows, rows) for r, c in zip(row.tolist(), column.tolist())}
+    sizes = np.linalg.norm(rows, axis=1)
+    far = ((rows[:, None] - rows) ** 2).sum(2) if metric == "euclidean" else -(rows @ rows.T) / np.outer(sizes, sizes)
+    assert {(r, c) for r, near in enumerate(np.argsort(far, axis=1)[:, :4].tolist()) for c in near} <= chosen
+    assert len(chosen) < 2000 * 200
+
+
+def test_equal_vectors_have_the_lowest_ids_as_neighbours():
+    ids, rows = np.arange(1200) * 3, np.ones((1200, 4), np.float32)
+    hits = vectors._hits("euclidean", 2, ids, rows, ids, rows).groupby("query_id")["hit_id"].apply(list)
+    assert hits.tolist() == [[3, 6], [0, 6], *[[0, 3]] * 1198]
+
+
 @pytest.fixture(params=["sf0.01", "odd"])
 def folder(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
