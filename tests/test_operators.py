@@ -270,6 +270,17 @@ def test_tree_features_hold_no_label(spark):
         assert not {"label", "response", "obs_id", "w", *exclude} & set(names)
 
 
+def test_all_folds_share_the_features_of_a_tree(spark, monkeypatch):
+    fits, fit = [], models.StringIndexer._fit
+    monkeypatch.setattr(models.StringIndexer, "_fit", lambda self, df: fits.append(self) or fit(self, df))
+    columns = {"obs_id": "id", "label": "double(id % 2)", **{c: "int(id % 5)" for c in models.TREE_NUMBERS},
+               **{c: "string(id % 2)" for c in models.CATEGORICAL}}
+    train = spark.range(80).selectExpr(*[f"{value} AS {name}" for name, value in columns.items()])
+    model, _ = models._fit_tree(train, "gini", folds=2, depths=(1, 2))
+    assert len(fits) == len(models.CATEGORICAL)
+    assert model.transform(train).where("prediction != label").count() == 0
+
+
 def test_split_applications_are_not_joined_again_by_each_reader(spark):
     rows = [(str(i), i % 3 % 2, i) for i in range(60)]
     parts = models._stratified(spark.createDataFrame(rows, "obs_id string, response int, amount int"), 0.7)
