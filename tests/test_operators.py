@@ -270,6 +270,20 @@ def test_tree_features_hold_no_label(spark):
         assert not {"label", "response", "obs_id", "w", *exclude} & set(names)
 
 
+def test_fits_have_no_more_partitions_than_their_rows_need(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = [(i, i % 2, i) for i in range(400)]
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        parts = models._stratified(spark.createDataFrame(rows, "obs_id long, response int, amount int"), 0.7)
+        assert max(p.rdd.getNumPartitions() for p in parts) <= spark.sparkContext.defaultParallelism
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_all_folds_share_the_features_of_a_tree(spark, monkeypatch):
     fits, fit = [], models.StringIndexer._fit
     monkeypatch.setattr(models.StringIndexer, "_fit", lambda self, df: fits.append(self) or fit(self, df))
